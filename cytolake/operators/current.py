@@ -38,9 +38,10 @@ def latest_rows(
     cols = df.columns
     by_key = Window.partitionBy(*key)
     rank_key = F.struct(*[F.col(c) for c in order])
-    base = df.where(F.col(key[0]).isNotNull()) if len(key) == 1 else df.where(
-        F.greatest(*[F.col(k).isNotNull() for k in key])
-    )
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    base = df.where(present)
     # Whole-row de-duplication first: a HashAggregate over all columns that
     # reuses the shuffle on ``key`` planned below (the key is one of the columns).
     distinct_rows = base.repartition(*key).dropDuplicates()

@@ -56,7 +56,7 @@ def value_ranks(
     """One row per group and distinct value, with exact running counts.
 
     Output columns: ``keys``, ``value``, ``n`` (rows with that value),
-    ``below`` (rows of the group with a smaller value), ``N`` (group size),
+    ``below`` (rows of the group with a smaller value), ``group_n`` (group size),
     and for each entry ``s`` of ``sums``: ``s`` (sum at that value),
     ``below_s`` (sum over smaller values) and ``total_s`` (group total).
     Null values are ignored.
@@ -75,7 +75,7 @@ def value_ranks(
         .groupBy(*keys, "__b", "__v")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.first("__N").alias("N"),
+            F.first("__N").alias("group_n"),
             *[F.sum(f"__s_{k}").alias(k) for k in sums],
         )
     )
@@ -97,7 +97,7 @@ def value_ranks(
         F.col("__v").alias(value),
         "n",
         (F.col("__off_n") + F.col("__in_n")).alias("below"),
-        F.col("N"),
+        F.col("group_n"),
         *[F.col(k) for k in sums],
         *[(F.col(f"__off_{k}") + F.col(f"__in_{k}")).alias(f"below_{k}") for k in sums],
         *[F.col(f"__tot_{k}").alias(f"total_{k}") for k in sums],
@@ -167,13 +167,13 @@ def exact_quantiles(
     keys = list(keys)
     r = ranked if ranked is not None else value_ranks(df, keys, value)
     v = F.col(value)
-    aggs = [F.first("N").alias("n")]
+    aggs = [F.first("group_n").alias("n")]
 
     def covers(k: Column) -> Column:
         return (F.col("below") < k) & (k <= F.col("below") + F.col("n"))
 
     for name, p in probs.items():
-        pos = _position(method, p, F.col("N"))
+        pos = _position(method, p, F.col("group_n"))
         aggs.append(F.max(F.when(covers(F.floor(pos)), v)).alias(f"__lo_{name}"))
         aggs.append(F.max(F.when(covers(F.ceil(pos)), v)).alias(f"__hi_{name}"))
     per_group = r.groupBy(*keys).agg(*aggs)
