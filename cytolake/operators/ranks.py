@@ -26,14 +26,29 @@ from cytolake.functions.columns import join_null_safe
 CUTS = 255
 # Target rows per (group, bucket) task.
 ROWS_PER_BUCKET = 2_000_000
+# Largest group whose sorted values one aggregation task may hold (8 bytes each).
+IN_TASK_LIMIT = 1_000_000
 
 
 def _fractions(cuts: int) -> list[float]:
     return [i / (cuts + 1) for i in range(1, cuts + 1)]
 
 
-def _with_buckets(base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cuts: int) -> DataFrame:
-    """Attach ``__N`` (group size) and ``__b`` (value-range bucket) to rows with value ``__v``."""
+def largest_group(base: DataFrame, keys: Sequence[str]) -> int:
+    """Size of the largest group: one small aggregate, collected as a single number."""
+    row = base.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0)
+
+
+def _with_buckets(base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cuts: int) -> tuple[DataFrame, bool]:
+    """Attach ``__b`` (value-range bucket) to rows with value ``__v``; report whether any group is split.
+
+    When every group fits one task, all rows get bucket 0 and no quantile
+    pass or join is planned. Otherwise each group's range is cut at
+    approximate quantiles into ceil(n / rows_per_bucket) buckets.
+    """
+    if largest_group(base, keys) <= rows_per_bucket:
+        return base.withColumn("__b", F.lit(0)), False
     stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__N"),
         F.percentile_approx("__v", _fractions(cuts), max(10000, 8 * cuts)).alias("__cuts"),
@@ -42,7 +57,7 @@ def _with_buckets(base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cu
     nb = F.least(F.lit(cuts + 1), F.greatest(F.lit(1), F.ceil(F.col("__N") / F.lit(rows_per_bucket))))
     fine = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col("__v")))
     bucket = F.when(nb == 1, F.lit(0)).otherwise(F.floor(fine * nb / F.lit(cuts + 1)).cast("int"))
-    return joined.withColumn("__b", bucket).drop("__cuts")
+    return joined.withColumn("__b", bucket).drop("__cuts", "__N"), True
 
 
 def value_ranks(
@@ -50,7 +65,7 @@ def value_ranks(
     keys: Sequence[str],
     value: str,
     sums: Mapping[str, Column] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     cuts: int = CUTS,
 ) -> DataFrame:
     """One row per group and distinct value, with exact running counts.
@@ -61,6 +76,7 @@ def value_ranks(
     ``below_s`` (sum over smaller values) and ``total_s`` (group total).
     Null values are ignored.
     """
+    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if not keys:
         ranked = value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, rows_per_bucket, cuts)
         return ranked.drop("__g")
@@ -69,35 +85,38 @@ def value_ranks(
     base = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("__v"), *[c.alias(f"__s_{k}") for k, c in sums.items()]
     )
-    bucketed = _with_buckets(base, keys, rows_per_bucket, cuts)
+    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts)
+    measures = ["n", *sums]
     per_value = (
         bucketed.repartition(*keys, "__b")
         .groupBy(*keys, "__b", "__v")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.first("__N").alias("group_n"),
-            *[F.sum(f"__s_{k}").alias(k) for k in sums],
-        )
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"__s_{k}").alias(k) for k in sums])
     )
     inside = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    measures = ["n", *sums]
     within = per_value.withColumns(
         {f"__in_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures}
     )
-    per_bucket = per_value.groupBy(*keys, "__b").agg(*[F.sum(m).alias(f"__bt_{m}") for m in measures])
-    lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = per_bucket.withColumns(
-        {f"__off_{m}": F.coalesce(F.sum(f"__bt_{m}").over(lower), F.lit(0)) for m in measures}
-        | {f"__tot_{m}": F.sum(f"__bt_{m}").over(whole) for m in sums}
-    )
-    ranked = join_null_safe(within, offsets, [*keys, "__b"])
+    if not split:
+        # One bucket per group: the group is one window partition.
+        whole = Window.partitionBy(*keys, "__b")
+        ranked = within.withColumns(
+            {f"__off_{m}": F.lit(0) for m in measures} | {f"__tot_{m}": F.sum(m).over(whole) for m in measures}
+        )
+    else:
+        per_bucket = per_value.groupBy(*keys, "__b").agg(*[F.sum(m).alias(f"__bt_{m}") for m in measures])
+        lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy(*keys)
+        offsets = per_bucket.withColumns(
+            {f"__off_{m}": F.coalesce(F.sum(f"__bt_{m}").over(lower), F.lit(0)) for m in measures}
+            | {f"__tot_{m}": F.sum(f"__bt_{m}").over(whole) for m in measures}
+        ).drop(*[f"__bt_{m}" for m in measures])
+        ranked = join_null_safe(within, offsets, [*keys, "__b"])
     return ranked.select(
         *keys,
         F.col("__v").alias(value),
         "n",
         (F.col("__off_n") + F.col("__in_n")).alias("below"),
-        F.col("group_n"),
+        F.col("__tot_n").alias("group_n"),
         *[F.col(k) for k in sums],
         *[(F.col(f"__off_{k}") + F.col(f"__in_{k}")).alias(f"below_{k}") for k in sums],
         *[F.col(f"__tot_{k}").alias(f"total_{k}") for k in sums],
@@ -111,7 +130,7 @@ def row_ranks(
     tiebreak: Sequence[str] = (),
     rank_col: str = "rank",
     size_col: str = "n",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     cuts: int = CUTS,
 ) -> DataFrame:
     """Every row with its 1-based position ``rank`` in ascending ``value`` order within its group.
@@ -120,6 +139,7 @@ def row_ranks(
     total and the ranks deterministic). ``size_col`` holds the group size.
     Rows with a null value are dropped.
     """
+    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if not keys:
         ranked = row_ranks(
             df.withColumn("__g", F.lit(0)), ["__g"], value, tiebreak, rank_col, size_col, rows_per_bucket, cuts
@@ -128,13 +148,22 @@ def row_ranks(
     keys = list(keys)
     cols = df.columns
     base = df.where(F.col(value).isNotNull()).withColumn("__v", F.col(value).cast("double"))
-    bucketed = _with_buckets(base, keys, rows_per_bucket, cuts).repartition(*keys, "__b")
+    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts)
+    bucketed = bucketed.repartition(*keys, "__b")
     inside = Window.partitionBy(*keys, "__b").orderBy("__v", *tiebreak)
     within = bucketed.withColumn("__rn", F.row_number().over(inside))
-    per_bucket = bucketed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__bt"))
-    lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__off", F.coalesce(F.sum("__bt").over(lower), F.lit(0)))
-    ranked = join_null_safe(within, offsets.drop("__bt"), [*keys, "__b"])
+    if not split:
+        ranked = within.withColumns(
+            {"__off": F.lit(0), "__N": F.count(F.lit(1)).over(Window.partitionBy(*keys, "__b"))}
+        )
+    else:
+        per_bucket = bucketed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__bt"))
+        lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.withColumns(
+            {"__off": F.coalesce(F.sum("__bt").over(lower), F.lit(0)),
+             "__N": F.sum("__bt").over(Window.partitionBy(*keys))}
+        ).drop("__bt")
+        ranked = join_null_safe(within, offsets, [*keys, "__b"])
     return ranked.select(
         *[F.col(c) for c in cols],
         (F.col("__off") + F.col("__rn")).cast("bigint").alias(rank_col),
@@ -150,6 +179,27 @@ def _position(method: str, p: float, n: Column) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
+def sorted_values(value: str) -> Column:
+    """Aggregate: the group's non-null values in ascending order (only for groups within ``IN_TASK_LIMIT``)."""
+    return F.array_sort(F.collect_list(F.col(value)))
+
+
+def quantile_of_sorted(arr: Column, p: float, method: str = "linear") -> Column:
+    """Interpolated quantile ``p`` of an ascending array (positions as in ``exact_quantiles``)."""
+    n = F.size(arr).cast("double")
+    pos = _position(method, p, n)
+    lo = F.element_at(arr, F.floor(pos).cast("int"))
+    hi = F.element_at(arr, F.ceil(pos).cast("int"))
+    return F.when(n > 0, lo + (pos - F.floor(pos)) * (hi - lo))
+
+
+def fits_in_task(df: DataFrame, keys: Sequence[str], value: str, limit: int | None = None) -> bool:
+    """Whether every group's values fit one aggregation task (one small counting job)."""
+    keys = list(keys) or [F.lit(0)]
+    bound = IN_TASK_LIMIT if limit is None else limit
+    return largest_group(df.where(F.col(value).isNotNull()), keys) <= bound
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -165,6 +215,12 @@ def exact_quantiles(
     positions the value is interpolated linearly.
     """
     keys = list(keys)
+    if ranked is None and fits_in_task(df, keys, value):
+        arr = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(sorted_values(value).alias("__a"))
+        return arr.select(
+            *keys, F.size("__a").cast("bigint").alias("n"),
+            *[quantile_of_sorted(F.col("__a"), p, method).alias(name) for name, p in probs.items()],
+        )
     r = ranked if ranked is not None else value_ranks(df, keys, value)
     v = F.col(value)
     aggs = [F.first("group_n").alias("n")]

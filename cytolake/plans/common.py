@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cytolake.operators.cohorts import cohort
 from cytolake.operators.current import current_sheet_rows
 from cytolake.operators.frequency import percentage_values
-from cytolake.sources.sheets import panel_results_in, sheets_in, subject_updates_in
+from cytolake.sources.derived import cached_table
+from cytolake.sources.sheets import input_path, panel_results_in, sheets_in, subject_updates_in
 from cytolake.study import NON_RESPONDER, RESPONDER, TREATED_PBMC
 
 
@@ -28,13 +29,25 @@ def panel_results(spark: SparkSession, folder: str) -> DataFrame:
     return panel_results_in(spark, folder)
 
 
+def current_with_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sheet rows with their version counts, as a derived table kept while the sheets are unchanged."""
+    return cached_table(
+        spark, "current_sheet_rows", [input_path(folder, "count_sheets")],
+        lambda: current_sheet_rows(sheets_in(spark, folder), with_versions=True),
+    )
+
+
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """The current sheet row of every sample."""
-    return current_sheet_rows(sheets_in(spark, folder))
+    return current_with_versions(spark, folder).drop("versions")
 
 
 def treated_pbmc_values(spark: SparkSession, folder: str, labelled: bool = True, keys=("response",)) -> DataFrame:
-    """Non-null percentages of the melanoma, miraclib, PBMC cohort, with ``keys`` carried along."""
+    """Non-null percentages of the melanoma, miraclib, PBMC cohort, with ``keys`` carried along.
+
+    They are read from the stored current rows, so the analyses that scan
+    them in several branches do not repeat the re-delivery shuffle.
+    """
     rows = cohort(current(spark, folder), TREATED_PBMC, labelled_by="response" if labelled else None)
     return percentage_values(rows, keys=list(keys))
 

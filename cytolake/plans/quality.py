@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.operators.current import current_sheet_rows
 from cytolake.operators.normalize import (
     SAMPLE_ATTRIBUTES,
     SUBJECT_ATTRIBUTES,
@@ -18,7 +17,7 @@ from cytolake.operators.normalize import (
     repeated_rows,
     split_quarantine,
 )
-from cytolake.plans.common import CURRENT_ROWS_SQL, panel_results, sheets, subject_updates
+from cytolake.plans.common import CURRENT_ROWS_SQL, current_with_versions, panel_results, sheets, subject_updates
 from cytolake.session import table_path
 from cytolake.sources.files import write_table
 from cytolake.study import POPULATIONS
@@ -26,7 +25,7 @@ from cytolake.study import POPULATIONS
 
 def current_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The one current sheet row per sample, with how many different versions arrived."""
-    cur = current_sheet_rows(sheets(spark, folder), with_versions=True)
+    cur = current_with_versions(spark, folder)
     return cur.select("sample", "subject", "sheet_file", "exported_at", "versions", *POPULATIONS)
 
 
@@ -189,7 +188,7 @@ WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.subject = u.subject)
 
 def count_completeness_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per project: current samples with missing, negative or all-zero counts, and corrected samples."""
-    cur = current_sheet_rows(sheets(spark, folder), with_versions=True)
+    cur = current_with_versions(spark, folder)
     any_null = F.lit(False)
     any_negative = F.lit(False)
     total = F.lit(0).cast("bigint")

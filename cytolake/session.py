@@ -9,6 +9,7 @@ any executor. The folder is read from the session and never invented here.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,21 @@ def build_session(master: str | None = None, app_name: str = "cytolake", conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session.
+
+    Only a single-machine (``local``) session without the setting gets a
+    fresh folder of its own; on a cluster the setting is required, because a
+    machine-local folder would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for written tables and checkpoints"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for written tables and checkpoints"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cytolake-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -70,3 +78,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    An analysis that scans the same input in several branches (moments,
+    ranks, per-group parameters joined back) then reads the written rows
+    instead of recomputing their lineage, including the re-delivery shuffle,
+    in every branch. The folder is on shared storage, so the rows survive
+    the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, "stages", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

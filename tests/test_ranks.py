@@ -62,3 +62,27 @@ def test_ranks_without_keys(spark):
     df = spark.createDataFrame(pd.DataFrame({"v": [3.0, 1.0, 2.0, 2.0]}))
     got = sorted((r["v"], r["n"], r["below"]) for r in value_ranks(df, [], "v").collect())
     assert got == [(1.0, 1, 0), (2.0, 2, 1), (3.0, 1, 3)]
+
+
+def test_box_and_describe_agree_across_strategies(spark, monkeypatch):
+    from cytolake.operators import describe as d
+    from cytolake.operators import ranks
+
+    df = _frame(spark, seed=5).withColumnRenamed("v", "percentage")
+    small = {m: sorted(map(tuple, f(df).collect()), key=str) for m, f in (
+        ("box", lambda x: d.box_stats(x, ["g"])),
+        ("hazen", lambda x: d.box_stats(x, ["g"], method="hazen")),
+        ("describe", lambda x: d.group_describe(x, ["g"])),
+    )}
+    monkeypatch.setattr(ranks, "IN_TASK_LIMIT", 0)
+    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 50)
+    big = {m: sorted(map(tuple, f(df).collect()), key=str) for m, f in (
+        ("box", lambda x: d.box_stats(x, ["g"])),
+        ("hazen", lambda x: d.box_stats(x, ["g"], method="hazen")),
+        ("describe", lambda x: d.group_describe(x, ["g"])),
+    )}
+    for m in small:
+        assert len(small[m]) == len(big[m])
+        for a, b in zip(small[m], big[m]):
+            for x, y in zip(a, b):
+                assert (x is None and y is None) or x == y or abs(x - y) < 1e-9
