@@ -19,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.operators.metrics import average_precision, roc_auc
+from cytolake.operators.metrics import ranking_metrics
+from cytolake.operators.ranks import ROWS_PER_BUCKET
 
 
 def scaling_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -99,27 +100,40 @@ def forest_scores(model, df: DataFrame) -> DataFrame:
     return model.transform(df).withColumn("score", vector_to_array("probability")[1])
 
 
-def first_trees(model, k: int, spark: SparkSession):
-    """The forest made of the first ``k`` trees of a fitted forest.
+def _fit_jvm(estimator, df: DataFrame):
+    """Fit an MLlib estimator and keep the JVM model.
+
+    Wrapping a fitted forest in its Python class inspects every property,
+    including the list of trees, which costs one gateway round trip per tree;
+    the grid search only needs to score the model, so it stays in the JVM.
+    """
+    estimator._transfer_params_to_java()
+    return estimator._java_obj.fit(df._jdf)
+
+
+def _transform_jvm(jmodel, df: DataFrame) -> DataFrame:
+    return DataFrame(jmodel.transform(df._jdf), df.sparkSession)
+
+
+def first_trees(jmodel, k: int, spark: SparkSession):
+    """The forest made of the first ``k`` trees of a fitted (JVM) forest.
 
     The trees of a random forest are grown independently, each on its own
     bootstrap sample, so the first k trees of a larger forest form a forest
     of k trees (the warm-start view of a forest). One fit of the largest
     size then scores every smaller size of the grid.
     """
-    from pyspark.ml.classification import RandomForestClassificationModel
-
-    j = model._java_obj
-    if k >= j.getNumTrees():
-        return model
+    if k >= jmodel.getNumTrees():
+        return jmodel
     gateway = spark.sparkContext._gateway
     jvm = gateway.jvm
-    trees = j.trees()
+    trees = jmodel.trees()
     subset = gateway.new_array(jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, k)
     for i in range(k):
         subset[i] = trees[i]
-    sub = jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(j.uid(), subset, j.numFeatures(), j.numClasses())
-    return RandomForestClassificationModel(sub)
+    return jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(
+        jmodel.uid(), subset, jmodel.numFeatures(), jmodel.numClasses()
+    )
 
 
 def cross_validate_forests(
@@ -140,20 +154,22 @@ def cross_validate_forests(
     tree_counts = sorted({int(s["n_trees"]) for s in settings})
     shapes = sorted({(int(s["max_depth"]), min_instances(s)) for s in settings})
     largest = tree_counts[-1]
+    small = data.count() <= ROWS_PER_BUCKET
 
     def run(item):
         (depth, min_inst), k = item
         setting = {"n_trees": largest, "max_depth": depth, "min_samples_leaf": min_inst, "min_samples_split": 2}
         train = data.where(F.col("fold") != k)
         test = data.where(F.col("fold") == k)
-        model = forest(setting, seed, label=label).fit(train)
-        out = {}
+        jmodel = _fit_jvm(forest(setting, seed, label=label), train)
+        # All tree counts of this fit are scored together: one ranking job per fit.
+        scored = None
         for t in tree_counts:
-            scored = forest_scores(first_trees(model, t, data.sparkSession), test).select(label, "score")
-            auc = roc_auc(scored, label, "score").first()["auc"]
-            ap = average_precision(scored, label, "score").first()["average_precision"]
-            out[(t, depth, min_inst)] = (k, auc, ap)
-        return out
+            part = _transform_jvm(first_trees(jmodel, t, data.sparkSession), test)
+            part = part.select(label, vector_to_array("probability")[1].alias("score"), F.lit(t).alias("trees"))
+            scored = part if scored is None else scored.unionByName(part)
+        metrics = ranking_metrics(scored, label, "score", ["trees"], split=False if small else None).collect()
+        return {(r["trees"], depth, min_inst): (k, r["auc"], r["average_precision"]) for r in metrics}
 
     items = [(shape, k) for shape in shapes for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -165,8 +181,13 @@ def cross_validate_forests(
     return scores
 
 
-def importance_table(spark: SparkSession, model, features: Sequence[str]) -> DataFrame:
+def fit_forest(setting: dict, seed: int, rows: DataFrame, label: str = "label"):
+    """Fit one forest of ``setting`` on ``rows`` (kept as a JVM model)."""
+    return _fit_jvm(forest(setting, seed, label=label), rows)
+
+
+def importance_table(spark: SparkSession, jmodel, features: Sequence[str]) -> DataFrame:
     """Impurity importances of a fitted forest, one row per feature, largest first."""
-    values = model.featureImportances.toArray()
+    values = list(jmodel.featureImportances().toArray())
     rows = [(f, float(v)) for f, v in zip(features, values)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")

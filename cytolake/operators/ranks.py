@@ -40,14 +40,16 @@ def largest_group(base: DataFrame, keys: Sequence[str]) -> int:
     return int(row["m"] or 0)
 
 
-def _with_buckets(base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cuts: int) -> tuple[DataFrame, bool]:
+def _with_buckets(
+    base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cuts: int, split: bool | None = None
+) -> tuple[DataFrame, bool]:
     """Attach ``__b`` (value-range bucket) to rows with value ``__v``; report whether any group is split.
 
     When every group fits one task, all rows get bucket 0 and no quantile
     pass or join is planned. Otherwise each group's range is cut at
     approximate quantiles into ceil(n / rows_per_bucket) buckets.
     """
-    if largest_group(base, keys) <= rows_per_bucket:
+    if split is False or (split is None and largest_group(base, keys) <= rows_per_bucket):
         return base.withColumn("__b", F.lit(0)), False
     stats = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__N"),
@@ -67,6 +69,7 @@ def value_ranks(
     sums: Mapping[str, Column] | None = None,
     rows_per_bucket: int | None = None,
     cuts: int = CUTS,
+    split: bool | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, with exact running counts.
 
@@ -74,18 +77,19 @@ def value_ranks(
     ``below`` (rows of the group with a smaller value), ``group_n`` (group size),
     and for each entry ``s`` of ``sums``: ``s`` (sum at that value),
     ``below_s`` (sum over smaller values) and ``total_s`` (group total).
-    Null values are ignored.
+    Null values are ignored. ``split=False`` states that every group fits
+    one task (skipping the size check); ``None`` checks.
     """
     rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if not keys:
-        ranked = value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, rows_per_bucket, cuts)
+        ranked = value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, rows_per_bucket, cuts, split)
         return ranked.drop("__g")
     keys = list(keys)
     sums = dict(sums or {})
     base = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("__v"), *[c.alias(f"__s_{k}") for k, c in sums.items()]
     )
-    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts)
+    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts, split)
     measures = ["n", *sums]
     per_value = (
         bucketed.repartition(*keys, "__b")

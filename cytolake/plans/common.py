@@ -33,7 +33,10 @@ def current_with_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current sheet rows with their version counts, as a derived table kept while the sheets are unchanged."""
     return cached_table(
         spark, "current_sheet_rows", [input_path(folder, "count_sheets")],
-        lambda: current_sheet_rows(sheets_in(spark, folder), with_versions=True),
+        # Sorted by the cohort columns, so Parquet row-group statistics let cohort filters skip data.
+        lambda: current_sheet_rows(sheets_in(spark, folder), with_versions=True).sortWithinPartitions(
+            "condition", "treatment", "sample_type", "sample"
+        ),
     )
 
 

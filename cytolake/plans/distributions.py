@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytolake.operators import describe as d
 from cytolake.operators.frequency import percentage_values
 from cytolake.plans.common import FREQUENCY_ROWS_SQL, TREATED_PBMC_VALUES_SQL, current, treated_pbmc_values
-from cytolake.session import table_path
+from cytolake.streaming.upsert import store_path
 from cytolake.sources.files import write_csv
 from cytolake.study import PBMC
 from cytolake.operators.cohorts import cohort
@@ -34,7 +34,7 @@ def responder_effect_size(spark: SparkSession, folder: str, out: str | None = No
     """Arm means per population with signed difference and relative change; written as a CSV folder."""
     values = treated_pbmc_values(spark, folder, labelled=False)
     effects = d.effect_size(values)
-    write_csv(effects, out or table_path(spark, "exports", "effect_sizes"), order_by=["population"])
+    write_csv(effects, out or store_path(spark, folder, "exports/effect_sizes"), order_by=["population"], small=True)
     return effects
 
 

@@ -18,7 +18,7 @@ from cytolake.operators.normalize import (
     split_quarantine,
 )
 from cytolake.plans.common import CURRENT_ROWS_SQL, current_with_versions, panel_results, sheets, subject_updates
-from cytolake.session import table_path
+from cytolake.streaming.upsert import store_path
 from cytolake.sources.files import write_table
 from cytolake.study import POPULATIONS
 
@@ -62,7 +62,7 @@ def quarantined_sheet_rows(sheets_df: DataFrame) -> DataFrame:
 
 def sheet_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside sheet rows that break the basic rules: writes the quarantine table and returns it."""
-    path = table_path(spark, "quarantine", "count_sheets")
+    path = store_path(spark, folder, "quarantine/count_sheets")
     failing, _clean = split_quarantine(sheets(spark, folder))
     write_table(failing, path)
     stored = spark.read.parquet(path)

@@ -34,13 +34,19 @@ def read_csv_typed(
     return raw.select(cols)
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, small: bool = False) -> None:
     """Write ``df`` as a headed CSV folder, replacing any earlier one.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
-    files read in name order list the rows in that order.
+    files read in name order list the rows in that order. ``small`` marks a
+    result bounded by its number of groups (a report table): it is written as
+    one sorted file without the sampling pass of a range partitioning.
     """
-    out = df.orderBy(*order_by) if order_by else df
+    if small:
+        out = df.coalesce(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     out.write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -214,3 +214,27 @@ def test_shapiro_matches_direct_formula(spark, sf01):
         sd = math.exp(-0.4803 - 0.082676 * ln + 0.0030302 * ln**2)
         p = 0.5 * math.erfc(((math.log(1 - w) - mu) / sd) / math.sqrt(2))
         assert abs(got[pop]["p_value"] - p) <= 1e-6 * max(p, 1e-300) + 1e-12
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_approx_quartiles_within_rank_tolerance(spark, request, which):
+    from cytolake.operators.frequency import percentage_values
+    from cytolake.plans.common import current
+
+    folder = request.getfixturevalue(which)
+    keys = ["condition", "treatment", "sample_type", "response", "population"]
+    got = pd_.approx_percentile_summary(spark, folder).toPandas()
+    values = percentage_values(current(spark, folder), keys=keys[:-1]).toPandas()
+    groups = {k: sorted(g["percentage"]) for k, g in values.groupby(keys, dropna=False)}
+    assert len(got) == len(groups)
+    for _, r in got.iterrows():
+        key = tuple(r[k] for k in keys)
+        key = tuple(None if (isinstance(x, float) and math.isnan(x)) else x for x in key)
+        match = [v for k, v in groups.items() if tuple(None if (isinstance(x, float) and math.isnan(x)) else x for x in k) == key]
+        assert match, key
+        vals = match[0]
+        n = len(vals)
+        assert r["n"] == n and r["p25"] <= r["p50"] <= r["p75"]
+        for col, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
