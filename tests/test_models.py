@@ -127,3 +127,16 @@ def test_subtype_laws(spark, sf001):
         assert abs(grp["percent"].sum() - 100) < 0.5
     responses = set(assigned["response"])
     assert set(cross["response"]) == responses
+
+
+def test_crosstab_keeps_case_distinct_levels(spark):
+    # Made-up assignments with response values that differ only in case.
+    rows = [("Subtype 0 (b_cell-dominant)", "yes"), ("Subtype 0 (b_cell-dominant)", "Yes"),
+            ("Subtype 0 (b_cell-dominant)", "yes"), ("Subtype 1 (nk_cell-dominant)", "no")]
+    df = spark.createDataFrame(rows, "cluster_name string, response string")
+    got = {(r["cluster_name"], r["response"]): r["percent"] for r in sp.response_crosstab(df).collect()}
+    assert got[("Subtype 0 (b_cell-dominant)", "yes")] == 66.7
+    assert got[("Subtype 0 (b_cell-dominant)", "Yes")] == 33.3
+    assert got[("Subtype 0 (b_cell-dominant)", "no")] == 0.0
+    assert got[("Subtype 1 (nk_cell-dominant)", "no")] == 100.0
+    assert len(got) == 6
