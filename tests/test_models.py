@@ -84,7 +84,8 @@ def test_kmeans_recovers_planted_clusters(spark):
     rnd = np.random.default_rng(9)
     centers = np.array([[0, 0], [10, 0], [0, 10]])
     pts = np.vstack([c + rnd.normal(scale=0.5, size=(60, 2)) for c in centers])
-    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "id int, a double, b double")
+    df = spark.createDataFrame([(f"s{i:04d}", float(a), float(b)) for i, (a, b) in enumerate(pts)],
+                               "sample string, a double, b double")
     got = st.fit_kmeans(df, ["a", "b"], k=3, starts=5, seed=1)
     assigned = st.assign_clusters(df, ["a", "b"], got).toPandas()
     truth = np.repeat([0, 1, 2], 60)
