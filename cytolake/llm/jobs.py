@@ -7,7 +7,19 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytolake.llm import bpe, decontaminate, exact_dedup, language_id, ngram_join
+from cytolake.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language_id,
+    license_scan,
+    ngram_join,
+    url_filter,
+    warc,
+)
+from cytolake.session import reliable_checkpoint, run_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +61,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
     return bpe.round_trip(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, read them back and report each capture."""
+    path = run_path(spark, "warc")
+    warc.write_archive(table(spark, folder, "pages"), path)
+    captures = warc.assemble_captures(reliable_checkpoint(warc.read_records(spark, path, with_payload=False)))
+    return warc.stored_pages(reliable_checkpoint(captures))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block the URL of every page."""
+    return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names."""
+    return license_scan.scan_licenses(spark, table(spark, folder, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with repaired roles, rendered turn by turn."""
+    return chat.format_conversations(table(spark, folder, "conversations"))
