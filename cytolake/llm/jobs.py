@@ -83,7 +83,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that every document names."""
-    return license_scan.scan_licenses(spark, table(spark, folder, "documents"))
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

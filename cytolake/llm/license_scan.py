@@ -8,7 +8,9 @@ priority stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
@@ -86,11 +88,8 @@ WORDINGS = [
     ("governed", "governed by (the )?NAME", 0.9),
     ("subject", "subject to (the )?(terms of )?(the )?NAME", 0.85),
 ]
-# Every wording and base phrase holds one of these; other texts never meet the rules.
-SIGNS = (
-    "licen[sc]e", "spdx", "(licensed|released|distributed|available|published|provided|shared) under", "governed by",
-    "subject to", *BASE_PHRASES,
-)
+# A text without this in any word names no license; only base phrases may do without it.
+SIGN = "licen"
 
 
 def _expression(words: str) -> str:
@@ -117,16 +116,28 @@ def _word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
 
 
-def detections(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def detections(docs: DataFrame) -> DataFrame:
     """Every place where a rule matches: doc_id, rule, label, sure, base, start and stop (words, the last included)."""
-    rules = spark.createDataFrame(
-        signature_rules(), "rule int, label string, keywords array<string>, expression string, sure double, base boolean"
+    low = F.lower("text")
+    gate = F.contains(low, F.lit(SIGN))
+    for phrase in (p for p in BASE_PHRASES if SIGN not in p):
+        every = F.lit(True)
+        for word in sorted(phrase.split()):
+            every = every & F.contains(low, F.lit(word))
+        gate = gate | every
+    text = docs.select(F.col("doc_id").cast("long"), _text().alias("text")).where(gate)
+    # A text meets only the rules with its keywords. Outer explodes, as the filters that Spark derives from
+    # inner ones would run every expression on every text.
+    names = ("rule", "label", "keywords", "expression", "sure", "base")
+    rules = F.from_json(
+        F.lit(json.dumps([dict(zip(names, r)) for r in signature_rules()])),
+        "array<struct<rule:int,label:string,keywords:array<string>,expression:string,sure:double,base:boolean>>",
     )
-    gate = "(?i)" + "|".join(sign.replace(" ", f"{GAP}+") for sign in SIGNS)
-    text = docs.select(F.col("doc_id").cast("long"), _text().alias("text")).where(F.col("text").rlike(gate))
-    # A rule joins the texts with its keywords; the rule table has a few hundred rows.
-    met = text.withColumn("low", F.lower("text")).join(
-        F.broadcast(rules), F.expr("forall(keywords, k -> contains(low, k))")
+    has_keywords = lambda rule: F.forall(rule["keywords"], lambda k: F.contains(F.col("low"), k))
+    met = (
+        text.withColumn("low", F.lower("text"))
+        .select("doc_id", "text", F.explode_outer(F.filter(rules, has_keywords)).alias("met"))
+        .select("doc_id", "text", "met.*")
     )
     found = met.where(F.expr("regexp_like(text, expression)")).select(
         "doc_id", "rule", "label", "sure", "base",
@@ -134,7 +145,7 @@ def detections(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.transform(F.regexp_extract_all("text", F.col("expression"), F.lit(0)), _word_count).alias("inside"),
     )
     steps = found.select(
-        "doc_id", "rule", "label", "sure", "base", F.posexplode(F.arrays_zip("between", "inside")).alias("at", "step")
+        "doc_id", "rule", "label", "sure", "base", F.posexplode_outer(F.arrays_zip("between", "inside")).alias("at", "step")
     ).select("*", "step.between", "step.inside")
     so_far = Window.partitionBy("doc_id", "rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     stop = F.sum(F.col("between") + F.coalesce("inside", F.lit(0))).over(so_far) - 1
@@ -144,13 +155,13 @@ def detections(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-def suppress_contained(found: DataFrame) -> DataFrame:
-    """Drop each detection that lies inside another one of its document; of equal ones the first rule stays."""
+def mark_contained(found: DataFrame) -> DataFrame:
+    """Mark each detection that lies inside another one of its document (``inside``); of equal ones the first rule stands."""
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("stop"), "rule").rowsBetween(Window.unboundedPreceding, -1)
-    return found.withColumn("reach", F.max("stop").over(before)).where("reach is null or stop > reach").drop("reach")
+    return found.withColumn("inside", F.coalesce(F.col("stop") <= F.max("stop").over(before), F.lit(False)))
 
 
-def scan_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licenses that each document names.
 
     ``docs`` has a unique long doc_id and a string text; other columns are
@@ -159,18 +170,17 @@ def scan_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
     one, counted from 0), base_labels, labels (with those of the rules), and
     score, the certainty of the surest detection. A null text counts as empty.
     """
-    found = detections(spark, docs)
-    kept = suppress_contained(found).select("doc_id", "label", "sure", F.lit(False).alias("base"), "start")
-    both = kept.unionByName(found.where("base").select("doc_id", "label", "sure", "base", "start"))
+    found = mark_contained(detections(docs))
     joined = lambda labels: F.concat_ws(",", F.array_sort(labels))
     base = lambda column: F.when(F.col("base"), F.col(column))
-    by_doc = both.groupBy("doc_id").agg(
+    counted = lambda column: F.when(F.col("base") | ~F.col("inside"), F.col(column))
+    by_doc = found.groupBy("doc_id").agg(
         F.count(base("start")).alias("n_base"),
         F.min(base("start")).alias("first_word"),
         F.max(base("start")).alias("last_word"),
         joined(F.collect_set(base("label"))).alias("base_labels"),
-        joined(F.collect_set("label")).alias("labels"),
-        F.max("sure").alias("score"),
+        joined(F.collect_set(counted("label"))).alias("labels"),
+        F.max(counted("sure")).alias("score"),
     )
     counts = docs.select(F.col("doc_id").cast("long"), _word_count(_text()).alias("n_words"))
     return counts.join(by_doc, "doc_id", "left").select(
