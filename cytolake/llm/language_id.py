@@ -145,7 +145,7 @@ def learn_languages(labelled: DataFrame, rank_file: str | None = None) -> dict[s
         return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "chance": [model.tobytes()]})
 
     models = chosen.select("lang", "text").groupBy("lang").applyInPandas(learn, "lang string, chance binary")
-    return {r["lang"]: np.frombuffer(r["chance"]) for r in models.orderBy("lang").collect()}
+    return {r["lang"]: np.frombuffer(r["chance"]) for r in models.collect()}
 
 
 class Scorer:
