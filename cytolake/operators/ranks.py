@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions.columns import join_null_safe
+from cytolake.session import reliable_checkpoint
 
 # Cut points per group; a group is split into at most CUTS + 1 value ranges.
 CUTS = 255
@@ -55,7 +56,8 @@ def _with_buckets(
         F.count(F.lit(1)).alias("__N"),
         F.percentile_approx("__v", _fractions(cuts), max(10000, 8 * cuts)).alias("__cuts"),
     )
-    joined = join_null_safe(base, stats, keys)
+    # Approximate quantiles depend on the order in which partial results merge: store them once for every later pass.
+    joined = join_null_safe(base, reliable_checkpoint(stats), keys)
     nb = F.least(F.lit(cuts + 1), F.greatest(F.lit(1), F.ceil(F.col("__N") / F.lit(rows_per_bucket))))
     fine = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col("__v")))
     bucket = F.when(nb == 1, F.lit(0)).otherwise(F.floor(fine * nb / F.lit(cuts + 1)).cast("int"))

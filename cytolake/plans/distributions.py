@@ -10,7 +10,7 @@ from cytolake.operators.frequency import percentage_values
 from cytolake.plans.common import FREQUENCY_ROWS_SQL, TREATED_PBMC_VALUES_SQL, current, treated_pbmc_values
 from cytolake.streaming.upsert import store_path
 from cytolake.sources.files import write_csv
-from cytolake.study import PBMC
+from cytolake.study import MELANOMA, MIRACLIB, PBMC
 from cytolake.operators.cohorts import cohort
 
 
@@ -183,7 +183,9 @@ def dashboard_cohort_boxes(spark: SparkSession, folder: str) -> DataFrame:
                        method="hazen")
 
 
-def cohort_box_stats(spark: SparkSession, folder: str, condition: str, treatment: str) -> DataFrame:
+def cohort_box_stats(
+    spark: SparkSession, folder: str, condition: str = MELANOMA, treatment: str = MIRACLIB
+) -> DataFrame:
     """The dashboard's box numbers for one selection; empty when nothing matches."""
     values = dashboard_values(cohort(current(spark, folder), {"condition": condition, "treatment": treatment}))
     return d.box_stats(values, ["population", "response"], method="hazen")

@@ -8,7 +8,7 @@ from cytolake.operators import merge as mg
 from cytolake.plans.common import current, sheets
 from cytolake.sources.sheets import COUNT_SHEET_SCHEMA, PANEL_RESULT_SCHEMA, SUBJECT_UPDATE_SCHEMA
 from cytolake.streaming import jobs as sj
-from cytolake.streaming.upsert import store_path
+from cytolake.streaming.upsert import read_published, store_path
 
 LONG_COUNTS_SCHEMA = "sample_id string, population string, cell_count bigint, exported_at timestamp, sheet_file string, bucket int"
 FREQUENCY_SCHEMA = "sample string, total_count bigint, population string, count bigint, percentage double, bucket int"
@@ -19,7 +19,7 @@ def sheet_stream_ingest(spark: SparkSession, folder: str, files_per_batch: int |
     state, out = store_path(spark, folder, "stream/sheet_state"), store_path(spark, folder, "stream/cell_counts")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
     sj.ingest_sheets(spark, stream, state, out, sj.long_counts_view, store_path(spark, folder, "stream/_checkpoints/sheets"))
-    return sj.stored_or_empty(spark, out, LONG_COUNTS_SCHEMA).drop("bucket")
+    return read_published(spark, out, LONG_COUNTS_SCHEMA)
 
 
 def streaming_frequency_refresh(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def streaming_frequency_refresh(spark: SparkSession, folder: str, files_per_batc
     state, out = store_path(spark, folder, "stream/frequency_state"), store_path(spark, folder, "stream/frequencies")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
     sj.ingest_sheets(spark, stream, state, out, sj.frequency_view, store_path(spark, folder, "stream/_checkpoints/frequencies"))
-    return sj.stored_or_empty(spark, out, FREQUENCY_SCHEMA).drop("bucket")
+    return read_published(spark, out, FREQUENCY_SCHEMA)
 
 
 def subject_change_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

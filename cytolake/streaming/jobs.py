@@ -1,7 +1,7 @@
 """Structured Streaming merges: sheets, subject changes and panel results read as file streams.
 
-Each stream reads its table's folder (``pathGlobFilter`` selects the table's
-files) with the declared schema, and merges every micro-batch into a stored
+Each stream reads its table, stored as single files or as folders of part
+files, with the declared schema, and merges every micro-batch into a stored
 state table with ``foreachBatch`` and the bucketed upsert. The stream's
 checkpoint records which files were read, so a stopped stream resumes where
 it left off; a micro-batch replayed after a failure is merged again without
@@ -11,6 +11,7 @@ only in the buckets a batch touched.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,11 @@ SHEET_ORDER = ("exported_at", "sheet_file")
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Files of ``table`` (``table*.parquet``) in ``folder`` as a stream, bound to the declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Files or folders named ``table*.parquet`` in ``folder`` as a stream, bound to the declared schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{table}*.parquet"))
 
 
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -49,6 +49,13 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return reader.parquet(path)
 
 
+def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a published table, whose first column is never null; empty if nothing was published yet."""
+    stored = read_stored(spark, path, schema)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    return stored.where(F.col(stored.columns[0]).isNotNull()).drop("bucket")
+
+
 def latest_per_key(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Reduce: keep, per key, the one row with the greatest ``order`` tuple (a total order on distinct rows)."""
     def reduce(df: DataFrame) -> DataFrame:
@@ -102,13 +109,22 @@ def upsert(
 
 def publish(spark: SparkSession, state_path: str, out_path: str, view: Callable[[DataFrame], DataFrame],
             touched: list[int] | None) -> None:
-    """Rewrite the buckets ``touched`` (all if None) of a published table derived bucket-wise from the state."""
+    """Rewrite the buckets ``touched`` (all if None) of a published table derived bucket-wise from the state.
+
+    Every touched bucket also gets a row with nothing but its number, so that a
+    bucket whose rows are all gone is rewritten too; ``read_published`` leaves
+    these rows out.
+    """
     state = spark.read.parquet(state_path)
     if touched is not None:
         if not touched:
             return
         state = state.where(F.col("bucket").isin(touched))
-    out = reliable_checkpoint(view(state))
+    out = view(state)
+    if touched:
+        marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+        out = out.unionByName(marks, allowMissingColumns=True)
+    out = reliable_checkpoint(out)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -238,3 +238,10 @@ def test_approx_quartiles_within_rank_tolerance(spark, request, which):
         for col, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_one_selection_equals_its_rows_among_all(spark, sf01):
+    every = pd_.dashboard_cohort_boxes(spark, sf01).where("condition = 'melanoma' AND treatment = 'miraclib'")
+    one = pd_.cohort_box_stats(spark, sf01)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, every.select(one.columns).collect()))
+    assert pd_.cohort_box_stats(spark, sf01, "no such condition").count() == 0

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -81,3 +83,16 @@ def test_change_and_panel_streams_equal_batch(spark, sf001, staged):
     counts = streams.panel_results_stream_merge(spark, staged, files_per_batch=1)
     _same(subjects, merges.subject_change_merge(spark, sf001), ["subject_id"])
     _same(counts, merges.panel_results_merge(spark, sf001), ["sample_id", "population"])
+
+
+def test_stream_reads_part_files_and_clears_emptied_buckets(spark, sf001, staged):
+    table = pq.read_table(os.path.join(sf001, "count_sheets.parquet"))
+    row = table.filter(pc.is_valid(table["sample"])).slice(0, 1)
+    folder = os.path.join(staged, "count_sheets.parquet")
+    os.mkdir(folder)
+    pq.write_table(row, os.path.join(folder, "part-0.parquet"))
+    assert streams.sheet_stream_ingest(spark, staged).count() == 5
+    # The same delivery with another age: the sample is tied and has no current row.
+    other = row.set_column(row.schema.get_field_index("age"), row.schema.field("age"), pa.array([99], row.schema.field("age").type))
+    pq.write_table(other, os.path.join(folder, "part-1.parquet"))
+    assert streams.sheet_stream_ingest(spark, staged).count() == 0
