@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.operators.metrics import ranking_metrics
-from cytolake.operators.ranks import ROWS_PER_BUCKET
 
 
 def scaling_stats(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -154,7 +153,6 @@ def cross_validate_forests(
     tree_counts = sorted({int(s["n_trees"]) for s in settings})
     shapes = sorted({(int(s["max_depth"]), min_instances(s)) for s in settings})
     largest = tree_counts[-1]
-    small = data.count() <= ROWS_PER_BUCKET
 
     def run(item):
         (depth, min_inst), k = item
@@ -168,7 +166,7 @@ def cross_validate_forests(
             part = _transform_jvm(first_trees(jmodel, t, data.sparkSession), test)
             part = part.select(label, vector_to_array("probability")[1].alias("score"), F.lit(t).alias("trees"))
             scored = part if scored is None else scored.unionByName(part)
-        metrics = ranking_metrics(scored, label, "score", ["trees"], split=False if small else None).collect()
+        metrics = ranking_metrics(scored, label, "score", ["trees"]).collect()
         return {(r["trees"], depth, min_inst): (k, r["auc"], r["average_precision"]) for r in metrics}
 
     items = [(shape, k) for shape in shapes for k in range(folds)]

@@ -2,15 +2,12 @@
 
 A window partitioned only by the group (say, a population) sends the whole
 group to one task; with one population holding a third of all rows that task
-would sort a third of the data. Here each group's value range is split into
-contiguous buckets at approximate quantiles (``percentile_approx``, one
-partial-aggregation pass), the rows are shuffled once by (group, bucket), and
-ranks are computed inside each bucket and shifted by the row counts of the
-lower buckets (a small per-bucket table). Equal values always share a bucket,
-so ranks, tie sizes and running sums are exact.
-
-Buckets are only used for groups larger than ``rows_per_bucket``; a small
-group is one bucket, and the plan is then a plain window per group.
+would sort a third of the data. Here Spark's range partitioning lays all rows
+out in order of group and value, so a large group spans as many partitions as
+its size asks for. The layout is stored once, with each row's partition
+number; ranks are counted inside each (group, partition) range and shifted by
+the row counts of the group's earlier ranges, a small table. Every later pass
+reads the stored ranges, so ranks neither repeat nor skip.
 """
 
 from __future__ import annotations
@@ -23,45 +20,37 @@ from pyspark.sql import functions as F
 from cytolake.functions.columns import join_null_safe
 from cytolake.session import reliable_checkpoint
 
-# Cut points per group; a group is split into at most CUTS + 1 value ranges.
-CUTS = 255
-# Target rows per (group, bucket) task.
-ROWS_PER_BUCKET = 2_000_000
-# Largest group whose sorted values one aggregation task may hold (8 bytes each).
-IN_TASK_LIMIT = 1_000_000
+# Group tables up to this many rows are sent to every executor by ``join_groups``.
+BROADCAST_GROUPS = 100_000
 
 
-def _fractions(cuts: int) -> list[float]:
-    return [i / (cuts + 1) for i in range(1, cuts + 1)]
+def join_groups(values: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join values with a table of one row per group, without shuffling the values by group.
 
-
-def largest_group(base: DataFrame, keys: Sequence[str]) -> int:
-    """Size of the largest group: one small aggregate, collected as a single number."""
-    row = base.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0)
-
-
-def _with_buckets(
-    base: DataFrame, keys: Sequence[str], rows_per_bucket: int, cuts: int, split: bool | None = None
-) -> tuple[DataFrame, bool]:
-    """Attach ``__b`` (value-range bucket) to rows with value ``__v``; report whether any group is split.
-
-    When every group fits one task, all rows get bucket 0 and no quantile
-    pass or join is planned. Otherwise each group's range is cut at
-    approximate quantiles into ceil(n / rows_per_bucket) buckets.
+    The group table is stored and counted first. With more than
+    ``BROADCAST_GROUPS`` groups it is joined by a shuffle instead.
     """
-    if split is False or (split is None and largest_group(base, keys) <= rows_per_bucket):
-        return base.withColumn("__b", F.lit(0)), False
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__N"),
-        F.percentile_approx("__v", _fractions(cuts), max(10000, 8 * cuts)).alias("__cuts"),
+    groups = reliable_checkpoint(groups)
+    few = groups.count() <= BROADCAST_GROUPS
+    return join_null_safe(values, F.broadcast(groups) if few else groups, keys)
+
+
+def _in_ranges(df: DataFrame, order: Sequence[str], ranges: int | None) -> DataFrame:
+    """Rows range-partitioned by ``order`` and stored, with the partition number as ``__b``."""
+    laid_out = df.repartitionByRange(*([ranges] if ranges else []), *order)
+    return reliable_checkpoint(laid_out.withColumn("__b", F.spark_partition_id()))
+
+
+def _offsets(placed: DataFrame, keys: list[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Per (group, range): the sum of each measure over earlier ranges (``__off_``) and the group (``__tot_``)."""
+    per_range = placed.groupBy(*keys, "__b").agg(*[c.alias(f"__bt_{m}") for m, c in measures.items()])
+    whole = Window.partitionBy(*keys)
+    lower = whole.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    return per_range.select(
+        *keys, "__b",
+        *[F.coalesce(F.sum(f"__bt_{m}").over(lower), F.lit(0)).alias(f"__off_{m}") for m in measures],
+        *[F.sum(f"__bt_{m}").over(whole).alias(f"__tot_{m}") for m in measures],
     )
-    # Approximate quantiles depend on the order in which partial results merge: store them once for every later pass.
-    joined = join_null_safe(base, reliable_checkpoint(stats), keys)
-    nb = F.least(F.lit(cuts + 1), F.greatest(F.lit(1), F.ceil(F.col("__N") / F.lit(rows_per_bucket))))
-    fine = F.size(F.filter(F.col("__cuts"), lambda c: c < F.col("__v")))
-    bucket = F.when(nb == 1, F.lit(0)).otherwise(F.floor(fine * nb / F.lit(cuts + 1)).cast("int"))
-    return joined.withColumn("__b", bucket).drop("__cuts", "__N"), True
 
 
 def value_ranks(
@@ -69,9 +58,7 @@ def value_ranks(
     keys: Sequence[str],
     value: str,
     sums: Mapping[str, Column] | None = None,
-    rows_per_bucket: int | None = None,
-    cuts: int = CUTS,
-    split: bool | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, with exact running counts.
 
@@ -79,44 +66,25 @@ def value_ranks(
     ``below`` (rows of the group with a smaller value), ``group_n`` (group size),
     and for each entry ``s`` of ``sums``: ``s`` (sum at that value),
     ``below_s`` (sum over smaller values) and ``total_s`` (group total).
-    Null values are ignored. ``split=False`` states that every group fits
-    one task (skipping the size check); ``None`` checks.
+    Null values are ignored. Equal values are combined before the first
+    shuffle. ``ranges`` sets the number of value ranges; by default Spark's
+    shuffle settings do.
     """
-    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if not keys:
-        ranked = value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, rows_per_bucket, cuts, split)
-        return ranked.drop("__g")
+        return value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, ranges).drop("__g")
     keys = list(keys)
     sums = dict(sums or {})
+    measures = ["n", *sums]
     base = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("__v"), *[c.alias(f"__s_{k}") for k, c in sums.items()]
     )
-    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts, split)
-    measures = ["n", *sums]
-    per_value = (
-        bucketed.repartition(*keys, "__b")
-        .groupBy(*keys, "__b", "__v")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"__s_{k}").alias(k) for k in sums])
+    per_value = base.groupBy(*keys, "__v").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(f"__s_{k}").alias(k) for k in sums]
     )
+    placed = _in_ranges(per_value, [*keys, "__v"], ranges)
     inside = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    within = per_value.withColumns(
-        {f"__in_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures}
-    )
-    if not split:
-        # One bucket per group: the group is one window partition.
-        whole = Window.partitionBy(*keys, "__b")
-        ranked = within.withColumns(
-            {f"__off_{m}": F.lit(0) for m in measures} | {f"__tot_{m}": F.sum(m).over(whole) for m in measures}
-        )
-    else:
-        per_bucket = per_value.groupBy(*keys, "__b").agg(*[F.sum(m).alias(f"__bt_{m}") for m in measures])
-        lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-        whole = Window.partitionBy(*keys)
-        offsets = per_bucket.withColumns(
-            {f"__off_{m}": F.coalesce(F.sum(f"__bt_{m}").over(lower), F.lit(0)) for m in measures}
-            | {f"__tot_{m}": F.sum(f"__bt_{m}").over(whole) for m in measures}
-        ).drop(*[f"__bt_{m}" for m in measures])
-        ranked = join_null_safe(within, offsets, [*keys, "__b"])
+    within = placed.withColumns({f"__in_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures})
+    ranked = join_null_safe(within, _offsets(placed, keys, {m: F.sum(m) for m in measures}), [*keys, "__b"])
     return ranked.select(
         *keys,
         F.col("__v").alias(value),
@@ -136,44 +104,31 @@ def row_ranks(
     tiebreak: Sequence[str] = (),
     rank_col: str = "rank",
     size_col: str = "n",
-    rows_per_bucket: int | None = None,
-    cuts: int = CUTS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Every row with its 1-based position ``rank`` in ascending ``value`` order within its group.
 
     Rows with equal values are ordered by ``tiebreak`` (if given, the order is
-    total and the ranks deterministic). ``size_col`` holds the group size.
-    Rows with a null value are dropped.
+    total and the ranks deterministic), then in the order they were read, so
+    even one value held by most rows is spread over several ranges.
+    ``size_col`` holds the group size. Rows with a null value are dropped.
     """
-    rows_per_bucket = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     if not keys:
-        ranked = row_ranks(
-            df.withColumn("__g", F.lit(0)), ["__g"], value, tiebreak, rank_col, size_col, rows_per_bucket, cuts
-        )
-        return ranked.drop("__g")
+        return row_ranks(
+            df.withColumn("__g", F.lit(0)), ["__g"], value, tiebreak, rank_col, size_col, ranges
+        ).drop("__g")
     keys = list(keys)
-    cols = df.columns
-    base = df.where(F.col(value).isNotNull()).withColumn("__v", F.col(value).cast("double"))
-    bucketed, split = _with_buckets(base, keys, rows_per_bucket, cuts)
-    bucketed = bucketed.repartition(*keys, "__b")
-    inside = Window.partitionBy(*keys, "__b").orderBy("__v", *tiebreak)
-    within = bucketed.withColumn("__rn", F.row_number().over(inside))
-    if not split:
-        ranked = within.withColumns(
-            {"__off": F.lit(0), "__N": F.count(F.lit(1)).over(Window.partitionBy(*keys, "__b"))}
-        )
-    else:
-        per_bucket = bucketed.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__bt"))
-        lower = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.withColumns(
-            {"__off": F.coalesce(F.sum("__bt").over(lower), F.lit(0)),
-             "__N": F.sum("__bt").over(Window.partitionBy(*keys))}
-        ).drop("__bt")
-        ranked = join_null_safe(within, offsets, [*keys, "__b"])
+    order = ["__v", *tiebreak, "__read"]
+    base = df.where(F.col(value).isNotNull()).withColumns(
+        {"__v": F.col(value).cast("double"), "__read": F.monotonically_increasing_id()}
+    )
+    placed = _in_ranges(base, [*keys, *order], ranges)
+    within = placed.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys, "__b").orderBy(*order)))
+    ranked = join_null_safe(within, _offsets(placed, keys, {"n": F.count(F.lit(1))}), [*keys, "__b"])
     return ranked.select(
-        *[F.col(c) for c in cols],
-        (F.col("__off") + F.col("__rn")).cast("bigint").alias(rank_col),
-        F.col("__N").cast("bigint").alias(size_col),
+        *[F.col(c) for c in df.columns],
+        (F.col("__off_n") + F.col("__rn")).cast("bigint").alias(rank_col),
+        F.col("__tot_n").cast("bigint").alias(size_col),
     )
 
 
@@ -185,27 +140,6 @@ def _position(method: str, p: float, n: Column) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def sorted_values(value: str) -> Column:
-    """Aggregate: the group's non-null values in ascending order (only for groups within ``IN_TASK_LIMIT``)."""
-    return F.array_sort(F.collect_list(F.col(value)))
-
-
-def quantile_of_sorted(arr: Column, p: float, method: str = "linear") -> Column:
-    """Interpolated quantile ``p`` of an ascending array (positions as in ``exact_quantiles``)."""
-    n = F.size(arr).cast("double")
-    pos = _position(method, p, n)
-    lo = F.element_at(arr, F.floor(pos).cast("int"))
-    hi = F.element_at(arr, F.ceil(pos).cast("int"))
-    return F.when(n > 0, lo + (pos - F.floor(pos)) * (hi - lo))
-
-
-def fits_in_task(df: DataFrame, keys: Sequence[str], value: str, limit: int | None = None) -> bool:
-    """Whether every group's values fit one aggregation task (one small counting job)."""
-    keys = list(keys) or [F.lit(0)]
-    bound = IN_TASK_LIMIT if limit is None else limit
-    return largest_group(df.where(F.col(value).isNotNull()), keys) <= bound
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -221,12 +155,6 @@ def exact_quantiles(
     positions the value is interpolated linearly.
     """
     keys = list(keys)
-    if ranked is None and fits_in_task(df, keys, value):
-        arr = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(sorted_values(value).alias("__a"))
-        return arr.select(
-            *keys, F.size("__a").cast("bigint").alias("n"),
-            *[quantile_of_sorted(F.col("__a"), p, method).alias(name) for name, p in probs.items()],
-        )
     r = ranked if ranked is not None else value_ranks(df, keys, value)
     v = F.col(value)
     aggs = [F.first("group_n").alias("n")]

@@ -1,10 +1,12 @@
-"""The bucketed rank helper must give the same exact ranks whether a group is one bucket or many."""
+"""Ranks must be exact whether a group lies in one value range or in many."""
 
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from cytolake.operators import describe
 from cytolake.operators.ranks import exact_quantiles, row_ranks, value_ranks
 
 
@@ -19,11 +21,11 @@ def _frame(spark, seed=7, n=3000):
     return spark.createDataFrame(rows, "g string, v double, flag boolean, id string")
 
 
-def test_value_ranks_exact_with_many_buckets(spark):
+def test_value_ranks_exact_with_many_ranges(spark):
     df = _frame(spark)
     pdf = df.toPandas().dropna(subset=["v"])
-    for rows_per_bucket in (10**9, 40):
-        got = value_ranks(df, ["g"], "v", sums={"f": F.col("flag").cast("long")}, rows_per_bucket=rows_per_bucket)
+    for ranges in (1, 60):
+        got = value_ranks(df, ["g"], "v", sums={"f": F.col("flag").cast("long")}, ranges=ranges)
         got = got.toPandas()
         for _, r in got.iterrows():
             grp = pdf[pdf["g"].isna()] if r["g"] is None else pdf[pdf["g"] == r["g"]]
@@ -36,8 +38,8 @@ def test_value_ranks_exact_with_many_buckets(spark):
 
 def test_row_ranks_are_a_permutation_in_value_order(spark):
     df = _frame(spark, seed=11)
-    for rows_per_bucket in (10**9, 25):
-        got = row_ranks(df, ["g"], "v", tiebreak=["id"], rows_per_bucket=rows_per_bucket).toPandas()
+    for ranges in (1, 60):
+        got = row_ranks(df, ["g"], "v", tiebreak=["id"], ranges=ranges).toPandas()
         for g, grp in got.groupby(got["g"].fillna("<null>")):
             ordered = grp.sort_values("rank")
             assert list(ordered["rank"]) == list(range(1, len(grp) + 1))
@@ -49,8 +51,8 @@ def test_row_ranks_are_a_permutation_in_value_order(spark):
 def test_exact_quantiles_match_pandas(spark):
     df = _frame(spark, seed=3)
     pdf = df.toPandas().dropna(subset=["v"])
-    for rows_per_bucket in (10**9, 30):
-        ranked = value_ranks(df, ["g"], "v", rows_per_bucket=rows_per_bucket)
+    for ranges in (1, 60):
+        ranked = value_ranks(df, ["g"], "v", ranges=ranges)
         got = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.9}, ranked=ranked)
         for r in got.collect():
             grp = pdf[pdf["g"].isna()] if r["g"] is None else pdf[pdf["g"] == r["g"]]
@@ -64,25 +66,22 @@ def test_ranks_without_keys(spark):
     assert got == [(1.0, 1, 0), (2.0, 2, 1), (3.0, 1, 3)]
 
 
-def test_box_and_describe_agree_across_strategies(spark, monkeypatch):
-    from cytolake.operators import describe as d
-    from cytolake.operators import ranks
+def test_one_value_held_by_most_rows_is_spread_over_ranges(spark):
+    df = spark.range(0, 2000, 1, 4).selectExpr("if(id % 10 = 0, cast(id as double), 5.5) AS v", "id")
+    ranked = row_ranks(df, [], "v", ranges=20).toPandas().sort_values("rank")
+    assert ranked["rank"].tolist() == list(range(1, 2001))
+    assert ranked["v"].is_monotonic_increasing
 
+
+def test_box_and_describe_match_pandas(spark):
     df = _frame(spark, seed=5).withColumnRenamed("v", "percentage")
-    small = {m: sorted(map(tuple, f(df).collect()), key=str) for m, f in (
-        ("box", lambda x: d.box_stats(x, ["g"])),
-        ("hazen", lambda x: d.box_stats(x, ["g"], method="hazen")),
-        ("describe", lambda x: d.group_describe(x, ["g"])),
-    )}
-    monkeypatch.setattr(ranks, "IN_TASK_LIMIT", 0)
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 50)
-    big = {m: sorted(map(tuple, f(df).collect()), key=str) for m, f in (
-        ("box", lambda x: d.box_stats(x, ["g"])),
-        ("hazen", lambda x: d.box_stats(x, ["g"], method="hazen")),
-        ("describe", lambda x: d.group_describe(x, ["g"])),
-    )}
-    for m in small:
-        assert len(small[m]) == len(big[m])
-        for a, b in zip(small[m], big[m]):
-            for x, y in zip(a, b):
-                assert (x is None and y is None) or x == y or abs(x - y) < 1e-9
+    pdf = df.toPandas()
+    described = {r["g"]: r for r in describe.group_describe(df, ["g"]).collect()}
+    for r in describe.box_stats(df, ["g"]).collect():
+        v = (pdf[pdf["g"].isna()] if r["g"] is None else pdf[pdf["g"] == r["g"]])["percentage"].dropna()
+        q1, med, q3 = v.quantile([0.25, 0.5, 0.75])
+        inside = v[(v >= q1 - 1.5 * (q3 - q1)) & (v <= q3 + 1.5 * (q3 - q1))]
+        want = (len(v), q1, med, q3, inside.min(), inside.max(), len(v) - len(inside))
+        assert tuple(r)[1:] == pytest.approx(want)
+        assert described[r["g"]]["count"] == len(v)
+        assert described[r["g"]]["median"] == pytest.approx(med, abs=5e-4)
