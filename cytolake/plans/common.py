@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.operators.cohorts import cohort
 from cytolake.operators.current import current_sheet_rows
-from cytolake.operators.frequency import percentage_values
+from cytolake.operators.frequency import relative_frequency
 from cytolake.sources.derived import cached_table
 from cytolake.sources.sheets import input_path, panel_results_in, sheets_in, subject_updates_in
 from cytolake.study import NON_RESPONDER, RESPONDER, TREATED_PBMC
@@ -45,14 +45,30 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return current_with_versions(spark, folder).drop("versions")
 
 
+# Sample attributes carried on every row of the shared frequency table.
+FREQUENCY_ATTRIBUTES = ("project", "condition", "treatment", "sample_type", "response", "time_from_treatment_start")
+
+
+def frequency_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared frequency table that all analyses read, kept while the sheets are unchanged.
+
+    One row per current sample and population: total_count, count,
+    percentage, and the sample's attributes, so that no analysis joins them.
+    """
+    return cached_table(
+        spark, "frequencies", [input_path(folder, "count_sheets")],
+        lambda: relative_frequency(current(spark, folder), keep=FREQUENCY_ATTRIBUTES),
+    )
+
+
 def treated_pbmc_values(spark: SparkSession, folder: str, labelled: bool = True, keys=("response",)) -> DataFrame:
     """Non-null percentages of the melanoma, miraclib, PBMC cohort, with ``keys`` carried along.
 
-    They are read from the stored current rows, so the analyses that scan
-    them in several branches do not repeat the re-delivery shuffle.
+    They are read from the shared frequency table, whose row groups are
+    sorted by cohort, so that the scan skips the other cohorts.
     """
-    rows = cohort(current(spark, folder), TREATED_PBMC, labelled_by="response" if labelled else None)
-    return percentage_values(rows, keys=list(keys))
+    rows = cohort(frequency_rows(spark, folder), TREATED_PBMC, labelled_by="response" if labelled else None)
+    return rows.where("percentage IS NOT NULL").select(*keys, "sample", "population", "percentage")
 
 
 def responder_arms(values: DataFrame) -> DataFrame:

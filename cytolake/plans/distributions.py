@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.operators import describe as d
-from cytolake.operators.frequency import percentage_values
-from cytolake.plans.common import FREQUENCY_ROWS_SQL, TREATED_PBMC_VALUES_SQL, current, treated_pbmc_values
+from cytolake.plans.common import FREQUENCY_ROWS_SQL, TREATED_PBMC_VALUES_SQL, frequency_rows, treated_pbmc_values
 from cytolake.streaming.upsert import store_path
 from cytolake.sources.files import write_csv
 from cytolake.study import MELANOMA, MIRACLIB, PBMC
@@ -129,15 +128,15 @@ GROUP BY q.population, q.response, q.n, q.q1, q.median, q.q3
 """
 
 
-def dashboard_values(current_rows: DataFrame) -> DataFrame:
+def dashboard_values(frequencies: DataFrame) -> DataFrame:
     """PBMC percentages with non-null condition, treatment and response: every dashboard selection at once."""
-    rows = current_rows.where(
+    return frequencies.where(
         (F.col("sample_type") == PBMC)
         & F.col("condition").isNotNull()
         & F.col("treatment").isNotNull()
         & F.col("response").isNotNull()
+        & F.col("percentage").isNotNull()
     )
-    return percentage_values(rows, keys=["condition", "treatment", "response"])
 
 
 DASHBOARD_COHORT_BOXES_SQL = "WITH " + FREQUENCY_ROWS_SQL.strip() + """,
@@ -179,7 +178,7 @@ GROUP BY q.condition, q.treatment, q.population, q.response, q.n, q.q1, q.median
 
 def dashboard_cohort_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Hazen box numbers for every condition and treatment selection, by population and response."""
-    return d.box_stats(dashboard_values(current(spark, folder)), ["condition", "treatment", "population", "response"],
+    return d.box_stats(dashboard_values(frequency_rows(spark, folder)), ["condition", "treatment", "population", "response"],
                        method="hazen")
 
 
@@ -187,13 +186,13 @@ def cohort_box_stats(
     spark: SparkSession, folder: str, condition: str = MELANOMA, treatment: str = MIRACLIB
 ) -> DataFrame:
     """The dashboard's box numbers for one selection; empty when nothing matches."""
-    values = dashboard_values(cohort(current(spark, folder), {"condition": condition, "treatment": treatment}))
+    values = dashboard_values(cohort(frequency_rows(spark, folder), {"condition": condition, "treatment": treatment}))
     return d.box_stats(values, ["population", "response"], method="hazen")
 
 
 def approx_percentile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles per (condition, treatment, sample_type, response, population) in one pass."""
     keys = ["condition", "treatment", "sample_type", "response"]
-    values = percentage_values(current(spark, folder), keys=keys)
+    values = frequency_rows(spark, folder).where("percentage IS NOT NULL")
     return d.approx_quartiles(values, [*keys, "population"])
 

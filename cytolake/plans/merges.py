@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.operators import merge as mg
+from cytolake.operators.normalize import normalize_samples
 from cytolake.plans.common import CURRENT_ROWS_SQL, current, panel_results, sheets, subject_updates
 from cytolake.sources.files import write_table
 from cytolake.streaming.upsert import store_path, upsert
+from cytolake.study import BASELINE_DAY, MELANOMA, MIRACLIB, PBMC
 
 
 def merge_subject_changes(spark: SparkSession, sheets_df: DataFrame, updates: DataFrame, state_path: str,
@@ -19,7 +21,7 @@ def merge_subject_changes(spark: SparkSession, sheets_df: DataFrame, updates: Da
     change, so re-applying the same feed is a no-op.
     """
     upsert(spark, mg.change_rows(updates), state_path, ["subject"], mg.reduce_changes)
-    state = spark.read.schema(mg.CHANGE_STATE_SCHEMA + ", bucket int").parquet(state_path).drop("bucket")
+    state = mg.reduce_changes(spark.read.schema(mg.CHANGE_STATE_SCHEMA + ", bucket int").parquet(state_path))
     view = mg.subjects_view(mg.sheet_subjects(sheets_df), state)
     write_table(view, out_path)
     return spark.read.parquet(out_path)
@@ -68,7 +70,7 @@ def merge_panel_results(spark: SparkSession, current_rows: DataFrame, results: D
                         out_path: str) -> DataFrame:
     """Upsert panel results into the panel state, then write and return the merged cell_counts table."""
     upsert(spark, mg.panel_rows(results), state_path, ["sample", "population"], mg.reduce_panel)
-    state = spark.read.schema(mg.PANEL_STATE_SCHEMA + ", bucket int").parquet(state_path).drop("bucket")
+    state = mg.reduce_panel(spark.read.schema(mg.PANEL_STATE_SCHEMA + ", bucket int").parquet(state_path))
     view = mg.cell_counts_view(current_rows, state)
     write_table(view, out_path)
     return spark.read.parquet(out_path)
@@ -101,3 +103,28 @@ SELECT COALESCE(p.sample_id, s.sample_id) AS sample_id, COALESCE(p.population, s
        CASE WHEN p.sample_id IS NOT NULL THEN 'panel' ELSE 'sheet' END AS source
 FROM sheet s FULL OUTER JOIN panel p ON s.sample_id = p.sample_id AND s.population = p.population
 """
+
+
+COHORT_EXTRACT_SQL = """
+SELECT c.sample_id, c.population, s.subject_id, u.project_id, u.response, u.sex, c.cell_count
+FROM {cell_counts} c JOIN {samples} s ON s.sample_id = c.sample_id JOIN {subjects} u ON u.subject_id = s.subject_id
+WHERE u.condition = :condition AND u.treatment = :treatment AND s.sample_type = :sample_type
+  AND s.time_from_treatment_start = :day
+"""
+
+
+def stored_cohort_extract(spark: SparkSession, folder: str, condition: str = MELANOMA, treatment: str = MIRACLIB,
+                          sample_type: str = PBMC, time_from_treatment_start: int = BASELINE_DAY) -> DataFrame:
+    """Stored counts of one cohort, with the current subject record of each sample.
+
+    Brings the stored subjects, samples and cell_counts tables up to date and
+    queries them; the cohort's values are passed as parameters of the query.
+    """
+    samples = store_path(spark, folder, "samples")
+    write_table(normalize_samples(current(spark, folder)), samples)
+    return spark.sql(
+        COHORT_EXTRACT_SQL,
+        args={"condition": condition, "treatment": treatment, "sample_type": sample_type, "day": time_from_treatment_start},
+        cell_counts=panel_results_merge(spark, folder), samples=spark.read.parquet(samples),
+        subjects=subject_change_merge(spark, folder),
+    )

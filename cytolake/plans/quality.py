@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytolake.operators.current import current_sheet_rows
 from cytolake.operators.normalize import (
     SAMPLE_ATTRIBUTES,
     SUBJECT_ATTRIBUTES,
@@ -18,6 +19,8 @@ from cytolake.operators.normalize import (
     split_quarantine,
 )
 from cytolake.plans.common import CURRENT_ROWS_SQL, current_with_versions, panel_results, sheets, subject_updates
+from cytolake.plans.tables import load_clinical_tables
+from cytolake.session import reliable_checkpoint
 from cytolake.streaming.upsert import store_path
 from cytolake.sources.files import write_table
 from cytolake.study import POPULATIONS
@@ -61,10 +64,15 @@ def quarantined_sheet_rows(sheets_df: DataFrame) -> DataFrame:
 
 
 def sheet_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside sheet rows that break the basic rules: writes the quarantine table and returns it."""
+    """Set aside sheet rows that break the basic rules, and load the others.
+
+    Writes the quarantine table, which it returns, and the subjects, samples
+    and cell_counts tables of the clean rows.
+    """
     path = store_path(spark, folder, "quarantine/count_sheets")
-    failing, _clean = split_quarantine(sheets(spark, folder))
+    failing, clean = split_quarantine(sheets(spark, folder))
     write_table(failing, path)
+    load_clinical_tables(spark, reliable_checkpoint(current_sheet_rows(clean)), store_path(spark, folder, "clean"))
     stored = spark.read.parquet(path)
     return stored.select("sample", "subject", "sheet_file", "exported_at", "reasons")
 
@@ -89,9 +97,20 @@ SELECT * FROM r WHERE len(reasons) > 0
 """
 
 
+def flag_load(spark: SparkSession, folder: str, check: str, conflicts: DataFrame) -> DataFrame:
+    """Store the conflicts of a key check and whether they fail the load; returns the conflicts."""
+    conflicts = reliable_checkpoint(conflicts)
+    status = conflicts.agg(
+        F.lit(check).alias("check"), F.count(F.lit(1)).alias("conflicts"), (F.count(F.lit(1)) > 0).alias("failed")
+    )
+    write_table(status, store_path(spark, folder, f"load_status/{check}"))
+    return conflicts
+
+
 def subject_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Subjects whose sheet rows disagree on their attributes, and which attributes differ."""
-    return attribute_conflicts(sheets(spark, folder), "subject", SUBJECT_ATTRIBUTES, with_differing=True)
+    """Subjects whose sheet rows disagree on their attributes, and which attributes differ; any fails the load."""
+    conflicts = attribute_conflicts(sheets(spark, folder), "subject", SUBJECT_ATTRIBUTES, with_differing=True)
+    return flag_load(spark, folder, "subjects", conflicts)
 
 
 SUBJECT_KEY_CONFLICTS_SQL = """
@@ -116,9 +135,9 @@ FROM g
 
 
 def sample_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample codes whose sheet rows disagree on subject, sample type or time point."""
+    """Sample codes whose sheet rows disagree on subject, sample type or time point; any fails the load."""
     out = attribute_conflicts(sheets(spark, folder), "sample", SAMPLE_ATTRIBUTES)
-    return out.select("sample", F.col("versions").cast("bigint"))
+    return flag_load(spark, folder, "samples", out.select("sample", F.col("versions").cast("bigint")))
 
 
 SAMPLE_KEY_CONFLICTS_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.operators import merge as mg
 from cytolake.plans.common import current, sheets
+from cytolake.sources.files import write_table
 from cytolake.sources.sheets import COUNT_SHEET_SCHEMA, PANEL_RESULT_SCHEMA, SUBJECT_UPDATE_SCHEMA
 from cytolake.streaming import jobs as sj
 from cytolake.streaming.upsert import read_published, store_path
@@ -31,18 +32,22 @@ def streaming_frequency_refresh(spark: SparkSession, folder: str, files_per_batc
 
 
 def subject_change_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the subject change feed into the change state; return the current subjects table."""
+    """Stream the subject change feed into the stored subjects table and return it."""
     state = store_path(spark, folder, "stream/subject_change_state")
     stream = sj.file_stream(spark, folder, "subject_updates", SUBJECT_UPDATE_SCHEMA, files_per_batch)
     sj.ingest_subject_changes(spark, stream, state, store_path(spark, folder, "stream/_checkpoints/subject_changes"))
-    changes = sj.stored_or_empty(spark, state, mg.CHANGE_STATE_SCHEMA + ", bucket int").drop("bucket")
-    return mg.subjects_view(mg.sheet_subjects(sheets(spark, folder)), changes)
+    changes = mg.reduce_changes(sj.stored_or_empty(spark, state, mg.CHANGE_STATE_SCHEMA + ", bucket int"))
+    out = store_path(spark, folder, "stream/subjects")
+    write_table(mg.subjects_view(mg.sheet_subjects(sheets(spark, folder)), changes), out)
+    return spark.read.parquet(out)
 
 
 def panel_results_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream panel results into the panel state; return the merged cell_counts table."""
+    """Stream panel results into the stored cell_counts table and return it."""
     state = store_path(spark, folder, "stream/panel_state")
     stream = sj.file_stream(spark, folder, "panel_results", PANEL_RESULT_SCHEMA, files_per_batch)
     sj.ingest_panel_results(spark, stream, state, store_path(spark, folder, "stream/_checkpoints/panels"))
-    panel = sj.stored_or_empty(spark, state, mg.PANEL_STATE_SCHEMA + ", bucket int").drop("bucket")
-    return mg.cell_counts_view(current(spark, folder), panel)
+    panel = mg.reduce_panel(sj.stored_or_empty(spark, state, mg.PANEL_STATE_SCHEMA + ", bucket int"))
+    out = store_path(spark, folder, "stream/merged_cell_counts")
+    write_table(mg.cell_counts_view(current(spark, folder), panel), out)
+    return spark.read.parquet(out)

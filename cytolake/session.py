@@ -78,18 +78,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared folder and read it back.
-
-    An analysis that scans the same input in several branches (moments,
-    ranks, per-group parameters joined back) then reads the written rows
-    instead of recomputing their lineage, including the re-delivery shuffle,
-    in every branch. The folder is on shared storage, so the rows survive
-    the loss of an executor.
-    """
-    spark = df.sparkSession
-    path = run_path(spark, "stages", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

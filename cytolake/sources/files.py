@@ -1,8 +1,8 @@
 """CSV folders and stored Parquet tables.
 
 Writers replace earlier output (``mode('overwrite')``), so a rerun of a job
-gives the same folders. Readers bind CSV columns by header name and cast to a
-declared schema, treating a configurable list of tokens as missing.
+gives the same folders. The reader binds CSV columns by header name and casts
+them to a declared schema, treating a list of tokens as missing.
 """
 
 from __future__ import annotations
@@ -13,25 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Tokens read as missing in delivered CSV sheets (case-sensitive: 'none' is a value).
-DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+from cytolake.operators.ranks import join_groups
+
+# Field texts read as missing in delivered CSV sheets (compared exactly: 'none' and ' NA' are values).
+DEFAULT_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def read_csv_typed(
     spark: SparkSession,
-    path: str,
+    paths: str | list[str],
     schema: T.StructType,
     null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
+    max_columns: int = 64,
 ) -> DataFrame:
-    """Read a headed CSV as text, bind columns by header name, map null tokens, cast to ``schema``."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    tokens = list(null_tokens)
-    cols = []
+    """Read headed CSV files, bind each file's columns by its own header, and cast them to ``schema``.
+
+    Files may order their columns differently and hold further columns, up to
+    ``max_columns`` in all. Text is kept character for character, line breaks
+    inside quotes included; a field whose whole text is a null token is null.
+    A file without all of the schema's columns in its header gives no rows.
+    """
+    names = F.array(*[F.lit(f.name) for f in schema.fields])
+    columns = [f"_c{i}" for i in range(max_columns)]
+    raw = (
+        spark.read.schema(", ".join(f"{c} string" for c in columns))
+        .option("multiLine", True).option("escape", '"')
+        .csv(paths)
+        .select(F.array(*columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    )
+    is_header = F.size(F.array_except(names, "fields")) == 0
+    headers = raw.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
+    rows = join_groups(raw.where(~is_header), headers, ["file"])
+    out = []
     for field in schema.fields:
-        text = F.col(field.name)
-        cleaned = F.when(text.isin(tokens), F.lit(None)).otherwise(text)
-        cols.append(cleaned.cast(field.dataType).alias(field.name))
-    return raw.select(cols)
+        text = F.get("fields", F.array_position("header", F.lit(field.name)).cast("int") - 1)
+        out.append(F.when(~text.isin(list(null_tokens)), text).cast(field.dataType).alias(field.name))
+    return rows.select(out)
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, small: bool = False) -> None:
@@ -43,7 +63,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, s
     one sorted file without the sampling pass of a range partitioning.
     """
     if small:
-        out = df.coalesce(1)
+        out = df.repartition(1)
         out = out.sortWithinPartitions(*order_by) if order_by else out
     else:
         out = df.orderBy(*order_by) if order_by else df
@@ -66,14 +86,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def sql_over_tables(spark: SparkSession, tables: dict[str, str], sql: str, args: dict | None = None) -> DataFrame:
-    """Register stored tables as temporary views and run a parameterised SQL query over them."""
-    for name, path in tables.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})

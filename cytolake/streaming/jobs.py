@@ -42,13 +42,14 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
         raise RuntimeError(str(query.exception()))
 
 
-# Current sheet rows: the state keeps, per sample, every distinct row tied at the latest key.
 def sheet_candidates_reduce(df: DataFrame) -> DataFrame:
+    """Per sample, every distinct row tied at the latest key."""
     return tied_latest(["sample"], SHEET_ORDER)(df)
 
 
 def winners(state: DataFrame) -> DataFrame:
     """Samples whose latest key is held by exactly one distinct row, with that row (``bucket`` kept)."""
+    state = sheet_candidates_reduce(state)
     counted = state.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"), F.max(F.struct(*[c for c in state.columns if c != "sample"])).alias("__r"))
     one = counted.where(F.col("__n") == 1)
     return one.select("sample", *[F.col(f"__r.{c}").alias(c) for c in state.columns if c != "sample"])

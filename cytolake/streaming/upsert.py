@@ -1,16 +1,16 @@
-"""Bucketed copy-on-write upserts into stored Parquet tables.
+"""Merges into stored Parquet tables that survive stops and replays.
 
-A stored table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-Merging a batch rewrites only the buckets the batch touches: their rows are
-read (partition pruning), combined with the batch by a reduce function that
-keeps the winning rows per key, cut from their lineage with a reliable
-checkpoint (the table is being rewritten from its own contents), and written
-back with dynamic partition overwrite.
+The state of a merge is a table partitioned by ``bucket = pmod(xxhash64(key),
+buckets)``. A batch only appends the winning rows that the state lacks, and
+nothing stored is ever rewritten, so a stop at any moment loses no row.
+Readers keep the winners per key with the merge's reduce function.
 
 Every reduce used here is idempotent and order-free (latest by a total
 order, sets of tied rows, logical OR), so replaying a batch after a failure,
-or merging the same batch twice, leaves the table unchanged, and the final
-table does not depend on batch boundaries or arrival order.
+or merging the same batch twice, changes nothing, and the result does not
+depend on batch boundaries or arrival order. Published tables are views of
+the state, rewritten only in the buckets a batch touches; a replay writes
+them again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytolake.sources.files import replace_partitions
 from cytolake.session import reliable_checkpoint, table_path
 
 BUCKETS = 64
@@ -56,16 +57,6 @@ def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return stored.where(F.col(stored.columns[0]).isNotNull()).drop("bucket")
 
 
-def latest_per_key(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reduce: keep, per key, the one row with the greatest ``order`` tuple (a total order on distinct rows)."""
-    def reduce(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in key]
-        best = df.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in order],
-                                                   *[F.col(c) for c in cols if c not in order])).alias("__w"))
-        return best.select(*key, *[F.col(f"__w.{c}").alias(c) for c in cols])
-    return reduce
-
-
 def tied_latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Reduce: keep, per key, every distinct row sharing the greatest ``order`` tuple."""
     def reduce(df: DataFrame) -> DataFrame:
@@ -84,50 +75,30 @@ def upsert(
     reduce: Callable[[DataFrame], DataFrame],
     buckets: int = BUCKETS,
 ) -> list[int]:
-    """Merge ``batch`` into the stored table at ``path``; returns the buckets rewritten."""
-    key = list(key)
-    incoming = reduce(batch).withColumn("bucket", bucket_of(key, buckets))
-    incoming = reliable_checkpoint(incoming)
+    """Append the winners of ``batch`` to the state at ``path``; returns the buckets of all its keys."""
+    incoming = reliable_checkpoint(reduce(batch).withColumn("bucket", bucket_of(key, buckets)))
     touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        return []
-    stored = read_stored(spark, path)
-    if stored is not None:
-        old = stored.where(F.col("bucket").isin(touched)).select(*incoming.columns)
-        merged = reduce(old.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn("bucket", bucket_of(key, buckets))
-    else:
-        merged = incoming
-    merged = reliable_checkpoint(merged.repartition("bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    if touched:
+        stored = read_stored(spark, path)
+        if stored is not None:
+            old = stored.where(F.col("bucket").isin(touched)).select(*incoming.columns)
+            incoming = incoming.exceptAll(old.distinct())
+        # Small buckets share a writer task, large ones are split over several.
+        incoming.hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(path)
     return touched
 
 
 def publish(spark: SparkSession, state_path: str, out_path: str, view: Callable[[DataFrame], DataFrame],
-            touched: list[int] | None) -> None:
-    """Rewrite the buckets ``touched`` (all if None) of a published table derived bucket-wise from the state.
+            touched: list[int]) -> None:
+    """Rewrite the buckets ``touched`` of a published table derived bucket-wise from the state.
 
     Every touched bucket also gets a row with nothing but its number, so that a
     bucket whose rows are all gone is rewritten too; ``read_published`` leaves
     these rows out.
     """
-    state = spark.read.parquet(state_path)
-    if touched is not None:
-        if not touched:
-            return
-        state = state.where(F.col("bucket").isin(touched))
-    out = view(state)
-    if touched:
-        marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        out = out.unionByName(marks, allowMissingColumns=True)
-    out = reliable_checkpoint(out)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(out_path)
-    )
+    if not touched:
+        return
+    state = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
+    marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    out = view(state).unionByName(marks, allowMissingColumns=True)
+    replace_partitions(out.hint("rebalance", F.col("bucket")), out_path, ["bucket"])
