@@ -10,17 +10,21 @@ computed only inside small blocks of rows that could reach the threshold:
    more similar rows miss each other more rarely still. Rows that share one
    are compared by one-bit sketches, which keeps texts that merely share a
    common passage apart (at most 1 linked pair in 1e12 is lost here).
-3. Each group of candidates is a block. Rows with fewer shared columns than
+3. Each family of candidates is a block. Rows with fewer shared columns than
    their size demands are discarded, the overlap counts of the others are
    accumulated over chunks of columns, and every count is compared with the
    exact bound that the two sizes give.
 
-Only a spanning set of the links leaves a task, never all pairs of a group.
+Groups larger than a block, in steps 2 and 3, are dealt over random blocks
+twice, which joins the many copies of one text at a cost that grows with their
+number. Then only rows outside the group's largest component still have to meet
+the others, see ``_linked``. Only a spanning set of the links leaves a task,
+never all pairs of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, log
 
 import numpy as np
@@ -35,7 +39,7 @@ from cytolake.session import reliable_checkpoint
 
 # Chance that two documents exactly at the threshold share no signature.
 MISS = 1e-10
-# Rows of one side of a block product, and columns multiplied at a time.
+# Rows of a group that are compared at a time, and columns multiplied at a time.
 BLOCK_ROWS = 512
 CHUNK_COLUMNS = 2048
 SKETCH_BITS = 512
@@ -103,7 +107,7 @@ def _profiles(size: int, percent: int):
 
 
 def _close_rows(percent: int):
-    """Rows sorted by signature: link those of one signature whose sketches agree; yields spanning links."""
+    """Rows sorted by block: link those of one block whose sketches agree; yields spanning links."""
     t = percent / 100
     agree = (1 + t) / 2
     # Seven standard deviations below what a pair at the threshold agrees in.
@@ -135,7 +139,7 @@ def _close_rows(percent: int):
                 sketch = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint64).reshape(len(key), -1)
                 if held is not None:
                     key, doc, sketch = (np.concatenate(x) for x in zip(held, (key, doc, sketch)))
-                # The last signature may go on in the next batch.
+                # The last block may go on in the next batch.
                 cut = int(np.searchsorted(key, key[-1])) if len(key) else 0
                 held = key[cut:], doc[cut:], sketch[cut:]
                 key, doc, sketch = key[:cut], doc[:cut], sketch[:cut]
@@ -155,7 +159,7 @@ def _with_end(batches):
 
 
 def _product(percent: int):
-    """Exact links inside one block of rows, or between two blocks of a large group."""
+    """Exact links inside one block of rows."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
@@ -194,12 +198,61 @@ def _grams(size: int):
                 hashes, first = _sets(texts, size)
                 sets = [hashes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(2), pa.array(sets, pa.binary())], ["doc_id", "family", "grams"]
+                    [rows.column(0), rows.column(2), pa.array(sets, pa.binary())], ["doc_id", "blocks", "grams"]
                 )
 
     return run
 
 
+def _linked(rows: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components of the rows that ``compare`` links, where rows meet only inside their groups.
+
+    ``rows`` has (doc_id, grp, n), n being the size of the group; ``compare``
+    takes (doc_id, blocks) and returns the links between rows that share a
+    block. A group of up to ``BLOCK_ROWS`` rows is one block. A larger one is
+    dealt at random over blocks, twice, so that its similar rows end up in one
+    large component. Whatever is left outside it then meets every other row of
+    the group; two rows of the large component need not meet again.
+    """
+    group, turns = F.col("grp"), F.when(F.col("n") > BLOCK_ROWS, 2).otherwise(1)
+    parts = F.ceil(F.col("n") / BLOCK_ROWS)
+    random = F.transform(
+        F.sequence(F.lit(1), turns), lambda turn: F.xxhash64(group, turn, F.pmod(F.xxhash64("doc_id", group, turn), parts))
+    )
+    found = components(compare(rows.select("doc_id", random.alias("blocks"))))
+    large = reliable_checkpoint(
+        rows.where(F.col("n") > BLOCK_ROWS)
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("grp", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    )
+    sizes = large.groupBy("grp", "component").agg(F.count("*").alias("size"))
+    open_groups = (
+        sizes.groupBy("grp").agg(F.sum("size").alias("n"), F.max(F.struct("size", "component")).alias("top"))
+        .where("top.size < n")
+        .select(
+            "grp", F.col("top.component").alias("top"),
+            F.ceil((F.col("n") - F.col("top.size")) / BLOCK_ROWS).alias("others"),
+            F.ceil(F.col("top.size") / BLOCK_ROWS).alias("tops"),
+        )
+    )
+    # Blocks 0 to others - 1 hold the other rows, those after them the largest component.
+    in_top = F.col("component") == F.col("top")
+    own = F.pmod(F.xxhash64("doc_id"), F.when(in_top, F.col("tops")).otherwise(F.col("others")))
+    left = (
+        large.join(open_groups, "grp")
+        .withColumn("own", F.when(in_top, own + F.col("others")).otherwise(own))
+        .withColumn("last", F.col("others") + F.when(in_top, 0).otherwise(F.col("tops")) - 1)
+    )
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("last")),
+        lambda other: F.xxhash64(group, F.least("own", other), F.greatest("own", other)),
+    )
+    left = reliable_checkpoint(left.select("doc_id", pairs.alias("blocks")))
+    if left.isEmpty():
+        return found
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(compare(left)))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by the Jaccard similarity of their word n-grams.
 
@@ -221,30 +274,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # One row stands for all documents with the same set.
     classes = filled.groupBy(same).agg(F.min("doc_id").alias("row_id"))
     rows = profiles.join(classes.select(F.col("row_id").alias("doc_id")), "doc_id")
-    keyed = rows.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    candidates = (
-        keyed.join(shared.select("key"), "key")
-        .join(rows.select("doc_id", "sketch"), "doc_id")
-        .select("key", "doc_id", "sketch")
-    )
-    near = candidates.repartition("key").sortWithinPartitions("key").mapInArrow(_close_rows(percent), "a long, b long")
-    families = components(near)
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).unionByName(
-        families.select(F.col("component").alias("doc_id"), F.col("component").alias("family")).distinct()
-    )
-    sets = texts.join(members, "doc_id").mapInArrow(_grams(size), "doc_id long, family long, grams binary")
-    # Large families are cut into blocks; every pair of blocks is one product.
-    counted = members.groupBy("family").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    placed = (
-        sets.join(counted, "family")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("family", "doc_id", "grams", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    keyed = rows.select("doc_id", F.explode("keys").alias("grp"))
+    shared = keyed.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1")
+
+    def by_sketch(dealt: DataFrame) -> DataFrame:
+        met = dealt.join(rows.select("doc_id", "sketch"), "doc_id")
+        met = met.select(F.explode("blocks").alias("block"), "doc_id", "sketch")
+        return met.repartition("block").sortWithinPartitions("block").mapInArrow(_close_rows(percent), "a long, b long")
+
+    def by_product(dealt: DataFrame) -> DataFrame:
+        sets = texts.join(dealt, "doc_id").mapInArrow(_grams(size), "doc_id long, blocks array<long>, grams binary")
+        met = sets.select(F.explode("blocks").alias("block"), "doc_id", "grams")
+        return met.groupBy("block").applyInPandas(_product(percent), "a long, b long")
+
+    families = _linked(keyed.join(shared, "grp"), by_sketch)
+    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")).unionByName(
+        families.select(F.col("component").alias("doc_id"), F.col("component").alias("grp")).distinct()
     )
-    links = placed.groupBy("family", "i", "j").applyInPandas(_product(percent), "a long, b long")
-    joined = components(links)
+    joined = _linked(members.join(members.groupBy("grp").agg(F.count("*").alias("n")), "grp"), by_product)
     merged = classes.join(joined, F.col("row_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "row_id").alias("component_id")
     )

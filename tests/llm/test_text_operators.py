@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -38,20 +39,44 @@ def grams(text, size):
     return set(runs) or ({tuple(words)} if words else set())
 
 
+def linked_groups(sets, percent):
+    group, before = list(range(len(sets))), None
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= percent * len(a | b)]
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return group
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(docs, nothing, size, percent):
     sets = [grams(t, size) for t in TEXTS]
-    group = list(range(len(sets)))
-    for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= percent * len(a | b):
-                    group[i] = group[j] = min(group[i], group[j])
+    group = linked_groups(sets, percent)
     got = {r[0]: tuple(r[1:]) for r in ngram_join.similar_documents(docs, size, percent).collect()}
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
     assert ngram_join.similar_documents(nothing, size, percent).count() == 0
 
 
+@pytest.mark.parametrize("rows", [3, 16])
+def test_similar_documents_in_groups_of_many_blocks(spark, monkeypatch, rows):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
+    pick = random.Random(5)
+    story = [f"word{i}" for i in range(150)]
+    # Copies with one to nine changed words: some link to most others, some to few or none.
+    texts = []
+    for n in range(160):
+        words = list(story)
+        for at in pick.sample(range(150), 1 + n % 9):
+            words[at] = f"other{pick.randrange(10**6)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = linked_groups([grams(t, 3) for t in texts], 90)
+    assert 10 < len(set(want)) < 150
+    assert {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, 3, 90).collect()} == dict(enumerate(want))
+
+
 def test_exact_dedup(docs, nothing):
     groups = collections.defaultdict(list)
     for i, text in enumerate(TEXTS):
