@@ -39,7 +39,8 @@ from cytolake.session import reliable_checkpoint
 
 # Chance that two documents exactly at the threshold share no signature.
 MISS = 1e-10
-# Rows of a group that are compared at a time, and columns multiplied at a time.
+# Rows of a group that are compared at a time: by sketches, and by the product; columns multiplied at a time.
+SKETCH_ROWS = 4096
 BLOCK_ROWS = 512
 CHUNK_COLUMNS = 2048
 SKETCH_BITS = 512
@@ -197,31 +198,29 @@ def _grams(size: int):
             for rows, texts in slices(batch, "text"):
                 hashes, first = _sets(texts, size)
                 sets = [hashes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(2), pa.array(sets, pa.binary())], ["doc_id", "blocks", "grams"]
-                )
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["doc_id", "grams"])
 
     return run
 
 
-def _linked(rows: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _linked(rows: DataFrame, room: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the rows that ``compare`` links, where rows meet only inside their groups.
 
     ``rows`` has (doc_id, grp, n), n being the size of the group; ``compare``
     takes (doc_id, blocks) and returns the links between rows that share a
-    block. A group of up to ``BLOCK_ROWS`` rows is one block. A larger one is
+    block. A group of up to ``room`` rows is one block. A larger one is
     dealt at random over blocks, twice, so that its similar rows end up in one
     large component. Whatever is left outside it then meets every other row of
     the group; two rows of the large component need not meet again.
     """
-    group, turns = F.col("grp"), F.when(F.col("n") > BLOCK_ROWS, 2).otherwise(1)
-    parts = F.ceil(F.col("n") / BLOCK_ROWS)
+    group, turns = F.col("grp"), F.when(F.col("n") > room, 2).otherwise(1)
+    parts = F.ceil(F.col("n") / room)
     random = F.transform(
         F.sequence(F.lit(1), turns), lambda turn: F.xxhash64(group, turn, F.pmod(F.xxhash64("doc_id", group, turn), parts))
     )
     found = components(compare(rows.select("doc_id", random.alias("blocks"))))
     large = reliable_checkpoint(
-        rows.where(F.col("n") > BLOCK_ROWS)
+        rows.where(F.col("n") > room)
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("grp", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
@@ -231,8 +230,8 @@ def _linked(rows: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataF
         .where("top.size < n")
         .select(
             "grp", F.col("top.component").alias("top"),
-            F.ceil((F.col("n") - F.col("top.size")) / BLOCK_ROWS).alias("others"),
-            F.ceil(F.col("top.size") / BLOCK_ROWS).alias("tops"),
+            F.ceil((F.col("n") - F.col("top.size")) / room).alias("others"),
+            F.ceil(F.col("top.size") / room).alias("tops"),
         )
     )
     # Blocks 0 to others - 1 hold the other rows, those after them the largest component.
@@ -283,15 +282,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return met.repartition("block").sortWithinPartitions("block").mapInArrow(_close_rows(percent), "a long, b long")
 
     def by_product(dealt: DataFrame) -> DataFrame:
-        sets = texts.join(dealt, "doc_id").mapInArrow(_grams(size), "doc_id long, blocks array<long>, grams binary")
-        met = sets.select(F.explode("blocks").alias("block"), "doc_id", "grams")
+        met = sets.join(dealt, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "grams")
         return met.groupBy("block").applyInPandas(_product(percent), "a long, b long")
 
-    families = _linked(keyed.join(shared, "grp"), by_sketch)
+    families = _linked(reliable_checkpoint(keyed.join(shared, "grp")), SKETCH_ROWS, by_sketch)
     members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")).unionByName(
         families.select(F.col("component").alias("doc_id"), F.col("component").alias("grp")).distinct()
     )
-    joined = _linked(members.join(members.groupBy("grp").agg(F.count("*").alias("n")), "grp"), by_product)
+    sets = reliable_checkpoint(
+        texts.join(members.select("doc_id"), "doc_id").mapInArrow(_grams(size), "doc_id long, grams binary")
+    )
+    members = members.join(members.groupBy("grp").agg(F.count("*").alias("n")), "grp")
+    joined = _linked(members, BLOCK_ROWS, by_product)
     merged = classes.join(joined, F.col("row_id") == F.col("node"), "left").select(
         *same, F.coalesce("component", "row_id").alias("component_id")
     )

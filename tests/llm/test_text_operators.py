@@ -62,6 +62,7 @@ def test_similar_documents(docs, nothing, size, percent):
 @pytest.mark.parametrize("rows", [3, 16])
 def test_similar_documents_in_groups_of_many_blocks(spark, monkeypatch, rows):
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(ngram_join, "SKETCH_ROWS", rows)
     pick = random.Random(5)
     story = [f"word{i}" for i in range(150)]
     # Copies with one to nine changed words: some link to most others, some to few or none.
