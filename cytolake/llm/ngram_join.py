@@ -249,7 +249,16 @@ def _linked(rows: DataFrame, room: int, compare: Callable[[DataFrame], DataFrame
     left = reliable_checkpoint(left.select("doc_id", pairs.alias("blocks")))
     if left.isEmpty():
         return found
-    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(compare(left)))
+    # Few or no links join two components that are still apart; only those call for another search.
+    first = found.select(F.col("node").alias("a"), F.col("component").alias("in_a"))
+    second = found.select(F.col("node").alias("b"), F.col("component").alias("in_b"))
+    new = reliable_checkpoint(
+        compare(left).join(first, "a", "left").join(second, "b", "left")
+        .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
+    )
+    if new.isEmpty():
+        return found
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
