@@ -88,7 +88,7 @@ WORDINGS = [
     ("governed", "governed by (the )?NAME", 0.9),
     ("subject", "subject to (the )?(terms of )?(the )?NAME", 0.85),
 ]
-# A text without this in any word names no license; only base phrases may do without it.
+# Most texts that name a license have this in a word. The others are found by the wordings and base phrases without it.
 SIGN = "licen"
 
 
@@ -116,16 +116,27 @@ def _word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
 
 
-def detections(docs: DataFrame) -> DataFrame:
-    """Every place where a rule matches: doc_id, rule, label, sure, base, start and stop (words, the last included)."""
-    low = F.lower("text")
+def _may_match(text: Column) -> Column:
+    """Whether any rule can match: no text that one matches is left out."""
+    low = F.lower(text)
     gate = F.contains(low, F.lit(SIGN))
     for phrase in (p for p in BASE_PHRASES if SIGN not in p):
         every = F.lit(True)
         for word in sorted(phrase.split()):
             every = every & F.contains(low, F.lit(word))
         gate = gate | every
-    text = docs.select(F.col("doc_id").cast("long"), _text().alias("text")).where(gate)
+    # Any license in the wording; its keyword first, as that is quicker to find.
+    names = "|".join(name for _, _, name in LICENSES)
+    for keyword, wording, _ in WORDINGS:
+        if SIGN not in keyword:
+            expression = _expression(wording.replace("NAME", f"({names})"))
+            gate = gate | (F.contains(low, F.lit(keyword)) & F.rlike(text, F.lit(expression)))
+    return gate
+
+
+def detections(docs: DataFrame) -> DataFrame:
+    """Every place where a rule matches: doc_id, rule, label, sure, base, start and stop (words, the last included)."""
+    text = docs.select(F.col("doc_id").cast("long"), _text().alias("text")).where(_may_match(F.col("text")))
     # A text meets only the rules with its keywords. Outer explodes, as the filters that Spark derives from
     # inner ones would run every expression on every text.
     names = ("rule", "label", "keywords", "expression", "sure", "base")

@@ -132,6 +132,20 @@ def test_license_base_phrases(docs, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_every_license_wording(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": ("mit", 1.0), "Released under the GPL v3": ("gpl-3", 0.95),
+        "distributed under the BSD": ("bsd", 0.95), "available under CC BY-SA 4.0": ("cc-by-sa", 0.95),
+        "published under the terms of the EUPL": ("eupl", 0.95), "Provided\nunder Apache 2.0": ("apache-2", 0.95),
+        "shared under CC0": ("cc0", 0.95), "the ISC license": ("isc", 0.9), "the ISC licence": ("isc", 0.9),
+        "License: zlib": ("zlib", 0.8), "BSD licensed": ("bsd", 0.8), "governed by the MPL 2.0": ("mpl-2", 0.9),
+        "Subject to the terms of the MPL 2.0": ("mpl-2", 0.85), "subject to permits, provided under limits": ("", 0.0),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in license_scan.scan_licenses(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
+
+
 def test_language_on_held_out_documents(spark, sf01, docs):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     models = language_id.learn_languages(table.where("doc_id % 4 <> 2"))
