@@ -2,10 +2,11 @@
 
 Every block of text has a path of block tags from the root. Length and
 punctuation are summed per path, smoothed over neighbouring blocks in page
-order, fused into one score and gathered at the path's container. Containers
-whose score reaches a share of the best one are content, with all that lies
-under them. Parts that HTML or their class names mark as menus, notices,
-adverts, forms or comments never count.
+order, fused into one score and averaged over the path's container, so that
+its number of blocks does not matter. Containers whose score reaches a share of
+the main one's are content, with all that lies under them and with the whole
+article or main element around them. Parts that HTML or their class names mark
+as menus, notices, adverts, forms or comments never count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A container is content from this share of the best container's score on.
+# A container is content from this share of the main container's score on.
 CONTENT_SHARE = 0.25
 
 # Elements that break a line of text; all others are part of a line.
@@ -67,9 +68,9 @@ def _stands_apart(tag: str, rest: str, in_article: bool) -> bool:
     return False
 
 
-def text_blocks(page: str) -> tuple[list[str], list[int], list[int]]:
-    """Blocks of text outside set-apart parts, the tag path of each, and every path's parent."""
-    parent, number = [0], {}
+def text_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int]]:
+    """Blocks of text outside set-apart parts, the tag path of each, and every path's parent and outermost article or main (or 0)."""
+    parent, article, number = [0], [0], {}
     stack = [("", 0, False)]  # tag, path, set apart
     blocks, paths, line = [], [], []
 
@@ -123,15 +124,16 @@ def text_blocks(page: str) -> tuple[list[str], list[int], list[int]]:
             path = number.setdefault((above[1], tag), len(parent))
             if path == len(parent):
                 parent.append(above[1])
-            apart = above[2] or _stands_apart(tag, rest[:-1], any(s[0] in ("article", "main") for s in stack[-8:]))
+                article.append(article[above[1]] or (path if tag in ("article", "main") else 0))
+            apart = above[2] or _stands_apart(tag, rest[:-1], article[above[1]] > 0)
             stack.append((tag, path, apart))
     end_line()
-    return blocks, paths, parent
+    return blocks, paths, parent, article
 
 
 def main_text(page: str) -> str:
     """The main text of one page: its content blocks in page order, one line each."""
-    blocks, paths, parent = text_blocks(page)
+    blocks, paths, parent, article = text_blocks(page)
     if not blocks:
         return ""
     path = np.array(paths)
@@ -143,11 +145,17 @@ def main_text(page: str) -> str:
     smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
     fused = smooth(ratio) * (1 + smooth(pauses))
     up = np.array(parent)
-    container = np.bincount(up[path], fused, len(parent))
-    content = container >= CONTENT_SHARE * container.max()
+    score = np.bincount(up[path], fused, len(parent)) / np.maximum(np.bincount(up[path], minlength=len(parent)), 1)
+    # The main container has the most text; it lies in an article or main element if the page has one.
+    around = np.array(article)[path]
+    weight = fused * (around > 0) if around.any() else fused
+    main = np.bincount(up[path], weight, len(parent)).argmax()
+    content = (score > 0) & (score >= CONTENT_SHARE * score[main])
     for i in range(1, len(parent)):  # parents come first
         content[i] |= content[up[i]]
-    return "\n".join(b for b, keep in zip(blocks, content[up[path]]) if keep)
+    keep = content[up[path]]
+    keep |= (around > 0) & np.isin(around, around[keep])
+    return "\n".join(b for b, kept in zip(blocks, keep) if kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
