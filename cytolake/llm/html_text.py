@@ -36,13 +36,23 @@ RAW = frozenset("script style template noscript textarea title iframe svg math s
 # Elements that never hold the main text.
 APART = frozenset("nav footer aside form menu dialog head".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
-# Words in class names and ids that mark such parts.
-APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|footer|header|masthead|bread-?crumbs?|"
-    r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|recommend\w*|comments?|"
-    r"replies|disqus|widget|pager|pagination|login|signup)(?=$|[\s_-])",
-    re.I,
+# Whole class names and ids that mark such parts; a longer name that only contains one of them does not.
+APART_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promos promotion banner sidebar side-bar "
+    "menu nav navbar nav-bar navigation main-nav site-nav nav-menu main-menu footer site-footer page-footer "
+    "adsbygoogle ad-slot ad-container ad-banner breadcrumb breadcrumbs bread-crumb bread-crumbs cookie cookies cookie-banner cookie-notice cookie-consent "
+    "consent notice alert popup modal newsletter subscribe share share-buttons sharing social social-links social-share widget "
+    "pager pagination login signup".split()
 )
+# Names that mark the head of the page outside an article, but the article's own head inside one.
+HEADER_NAMES = frozenset("header masthead site-header page-header".split())
+# Parts that hold articles of their own: replies and suggestions.
+OTHERS = frozenset("aside nav footer menu dialog".split())
+OTHERS_NAMES = frozenset(
+    "related related-posts related-articles recommended recommendations comment comments comment-list comments-area "
+    "comments-section replies disqus disqus_thread".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))",
@@ -52,26 +62,37 @@ ATTRIBUTE = re.compile(r"([\w-]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；]")
 
 
-def _stands_apart(tag: str, rest: str, in_article: bool) -> bool:
+def _stands_apart(tag: str, rest: str, in_article: bool) -> int:
+    """1 if the element is set apart, 2 if it also holds articles other than the page's own, else 0."""
     if tag in APART or (tag == "header" and not in_article):
-        return True
+        return 2 if tag in OTHERS else 1
     if len(rest) < 3:
-        return False
+        return 0
+    apart = 0
     for m in ATTRIBUTE.finditer(rest):
-        name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
-        if name in ("class", "id") and tag not in ("html", "body", "main", "article") and APART_NAMES.search(value):
-            return True
-        if name == "hidden" or name == "role" and value.lower() in APART_ROLES:
-            return True
-        if name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
-    return False
-
-
-def text_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int]]:
-    """Blocks of text outside set-apart parts, the tag path of each, and every path's parent and outermost article or main (or 0)."""
+        name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if name in ("class", "id") and tag not in ("html", "body", "main", "article") and tag not in HEADINGS:
+            names = value.split()
+            if not OTHERS_NAMES.isdisjoint(names):
+                return 2
+            if not APART_NAMES.isdisjoint(names) or not in_article and not HEADER_NAMES.isdisjoint(names):
+                apart = 1
+        if name == "hidden" or name == "role" and value in APART_ROLES:
+            apart = 1
+        if name == "style" and "display:none" in value.replace(" ", ""):
+            apart = 1
+    return apart
+
+
+def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[str], list[int], list[int], list[int]]:
+    """Blocks of text outside set-apart parts, the tag path of each, and every path's parent and outermost article or main (or 0).
+
+    An element that holds the page's article or main element is never set apart. Where such an element is only found in a
+    set-apart part, the page is read again with the places of the elements ``around`` it.
+    """
     parent, article, number = [0], [0], {}
-    stack = [("", 0, False)]  # tag, path, set apart
+    stack = [("", 0, 0, 0)]  # tag, path, set apart, place in the page
+    seen, covered = set(), {"main": set(), "article": set()}
     blocks, paths, line = [], [], []
 
     def end_line():
@@ -125,9 +146,24 @@ def text_blocks(page: str) -> tuple[list[str], list[int], list[int], list[int]]:
             if path == len(parent):
                 parent.append(above[1])
                 article.append(article[above[1]] or (path if tag in ("article", "main") else 0))
-            apart = above[2] or _stands_apart(tag, rest[:-1], article[above[1]] > 0)
-            stack.append((tag, path, apart))
+            apart = above[2]
+            if apart < 2 and m.start() not in around:
+                apart = max(apart, _stands_apart(tag, rest[:-1], article[above[1]] > 0))
+            if tag in covered:
+                if not above[2]:
+                    seen.add(tag)
+                elif tag == "main" or above[2] < 2:
+                    k = len(stack) - 1
+                    while k and stack[k][3] not in covered[tag]:
+                        covered[tag].add(stack[k][3])
+                        k -= 1
+            stack.append((tag, path, apart, m.start()))
     end_line()
+    if not around:
+        inside = covered["main"] if "main" not in seen else ()
+        inside = inside or (covered["article"] if not seen else ())
+        if inside:
+            return text_blocks(page, frozenset(inside))
     return blocks, paths, parent, article
 
 
