@@ -31,8 +31,12 @@ BLOCKS = frozenset(
 )
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not text of the page.
-RAW = frozenset("script style template noscript textarea title iframe svg math select button object".split())
+# Elements whose content is no markup: it ends at their own end tag only.
+RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
+# Elements inside a line or the head whose content is markup, but not text of the page.
+INLINE_APART = frozenset("template noscript svg math select button object".split())
+# Stands before the name of such an element that has no end tag of its own.
+UNCLOSED = "?"
 # Elements that never hold the main text.
 APART = frozenset("nav footer aside form menu dialog head".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())
@@ -92,7 +96,7 @@ def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[s
     """
     parent, article, number = [0], [0], {}
     stack = [("", 0, 0, 0)]  # tag, path, set apart, place in the page
-    seen, covered = set(), {"main": set(), "article": set()}
+    seen, covered, ends = set(), {"main": set(), "article": set()}, {}
     blocks, paths, line = [], [], []
 
     def end_line():
@@ -118,20 +122,35 @@ def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[s
             continue
         tag, rest = m[2].lower(), m[3]
         if m[1]:
-            if tag in BLOCKS:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
+            if tag in BLOCKS or tag in INLINE_APART:
+                names = (tag, UNCLOSED + tag)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in names), 0)
+                if tag in INLINE_APART:
+                    if depth:
+                        del stack[depth:]
+                elif depth:
                     close(depth)
                 else:
                     end_line()
             continue
         if tag in RAW:
-            # Their content may look like tags; it ends at their own end tag only.
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
+        elif tag in INLINE_APART:
+            if tag in ("svg", "math") and rest.endswith("/>"):
+                continue
+            # Without an end tag before the next such element, it ends where the next block starts or the one around it ends.
+            if at > ends.get(tag, (0, True))[0]:
+                end = re.compile(rf"<(/?){tag}(?=[\s/>])", re.I).search(page, at)
+                ends[tag] = (end.start(), bool(end[1])) if end else (size, False)
+            if tag in ("button", "select") and stack[-1][0] == UNCLOSED + tag:
+                stack.pop()
+            stack.append((tag if ends[tag][1] else UNCLOSED + tag, stack[-1][1], 2, m.start()))
         elif tag == "br":
             line.append(" ")
         elif tag in BLOCKS or tag == "head":
+            while stack[-1][0].startswith(UNCLOSED):
+                stack.pop()
             end_line()
             # A block ends an open paragraph, an item an open item.
             if stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "dd", "dt", "td", "th", "tr"):
