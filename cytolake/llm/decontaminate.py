@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cytolake.llm.fm_index import FMIndex
 from cytolake.llm.words import LETTER_OR_DIGIT, find_words, slices, utf8_buffer
@@ -201,14 +202,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
                         F.array_sort("spans").alias("spans"))
 
 
+def _merged(spans: list) -> list:
+    """Spans of one document as if found together: those that overlap or follow each other directly are one."""
+    merged = []
+    for first, last, start, end in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1], merged[-1][3] = max(merged[-1][1], last), max(merged[-1][3], end)
+        else:
+            merged.append([first, last, start, end])
+    return merged
+
+
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Cut every span that ``find_passages`` would report out of ``text``; all other columns and texts stay as they are.
 
     A line break takes the place of each span. No document is dropped.
     """
-    place = docs.columns.index("text")
+    place, width = docs.columns.index("text"), len(docs.columns)
 
-    def run_with(shared):
+    # Every pass searches the original text. Its spans travel in a last column to the last pass, which cuts.
+    def run_with(shared, last):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in _shards(batches, shared.value):
                 spans, _ = shard.search()
@@ -216,6 +229,14 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
                 for rows, texts in shard.held:
                     mine = spans[d : d + len(texts)]
                     d += len(texts)
+                    if rows.num_columns > width:
+                        earlier = rows.column(width).to_pylist()
+                        mine = [_merged([*map(tuple, a), *b]) for a, b in zip(earlier, mine)]
+                        rows = rows.select(list(range(width)))
+                    if not last:
+                        column = pa.array([[[int(x) for x in s] for s in m] for m in mine], pa.list_(pa.list_(pa.int64())))
+                        yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, carried])
+                        continue
                     if any(mine):
                         data, offsets = utf8_buffer(texts)
                         column = rows.column(place).to_pylist()
@@ -230,6 +251,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
 
         return run
 
-    for shared in _passes(benchmark, window):
-        docs = docs.mapInArrow(run_with(shared), docs.schema)
-    return docs
+    carried = "spans " + " ".join(docs.columns)  # a name that no column of docs has
+    schema = docs.schema
+    with_spans = StructType([*schema.fields, StructField(carried, ArrayType(ArrayType(LongType())))])
+    *before, final = _passes(benchmark, window)
+    for shared in before:
+        docs = docs.mapInArrow(run_with(shared, False), with_spans)
+    return docs.mapInArrow(run_with(final, True), schema)

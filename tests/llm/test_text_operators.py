@@ -111,6 +111,19 @@ def test_benchmark_passages(spark, docs, nothing):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_size_does_not_change_the_cut(spark, monkeypatch):
+    # Two items overlap in every document, or one directly follows the other.
+    words = [[f"w{d}x{i}" for i in range(40)] for d in range(12)]
+    docs = spark.createDataFrame([(d, " ".join(w), "x") for d, w in enumerate(words)], "doc_id long, text string, key string")
+    items = [(f"{d}-{k}", " ".join(w[a : a + 12])) for d, w in enumerate(words) for k, a in enumerate((5, 11 + d % 2 * 6))]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    want = {d: " ".join(w[:5]) + " \n " + " ".join(w[23 + d % 2 * 6 :]) for d, w in enumerate(words)}
+    for size in (decontaminate.PASS_CHARS, 500):
+        monkeypatch.setattr(decontaminate, "PASS_CHARS", size)
+        clean = decontaminate.remove_passages(docs, benchmark)
+        assert clean.schema == docs.schema and {r.doc_id: r.text for r in clean.collect()} == want
+
+
 def test_bpe_equals_the_library(docs):
     from tokenizers import Tokenizer
 
