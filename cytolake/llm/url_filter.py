@@ -1,4 +1,4 @@
-"""URL filter: listed rules first, then token rules mined from the listed URLs.
+"""URL filter: listed rules first, then token rules mined from labelled or listed URLs.
 
 FP-growth finds combinations of host and path tokens that nearly always come
 with a block verdict. For a URL that no list rule fits, the mined rules are
@@ -55,9 +55,8 @@ def url_tokens() -> Column:
 def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mean a block: tokens, confidence, key.
 
-    ``judged`` has an array of tokens and a verdict, null for URLs that no
-    list rule fits; those count as not blocked, so a combination must be
-    blocked wherever it occurs. ``key`` is the rule's rarest token. A rule
+    ``judged`` has an array of tokens and a verdict; URLs with a null verdict
+    count as not blocked, so a combination must be blocked wherever it occurs. ``key`` is the rule's rarest token. A rule
     that holds all tokens of another one is left out.
     """
     blocked = F.when(F.col("verdict") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
@@ -81,19 +80,30 @@ def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confiden
     return rarest.join(spare, "tokens", "left_anti")
 
 
-def judge_urls(pages: DataFrame, rules=LIST_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=LIST_RULES, labels: DataFrame | None = None) -> DataFrame:
     """Allow or block every page's URL: page_id, host, path, rule, verdict, mined.
 
     ``pages`` has a unique page_id and a url; other columns are ignored.
     ``rule`` is the longest list rule that fits, else null; its verdict holds.
     Other URLs are blocked if they have all tokens of a mined rule (the surest
     such rule's tokens are in ``mined``), else allowed. A null URL is allowed.
+
+    ``labels`` has a url and a verdict (block or allow) for URLs that were
+    judged otherwise, such as by hand; rules are then mined from these alone.
+    Without labels they are mined from the pages and the list's verdicts, and
+    URLs that no list rule fits count as not blocked: a list that names only
+    parts of a domain says nothing about the rest of it.
     """
     host, path = split_url(F.col("url").cast("string"))
     parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(rules)
     judged = parts.select("*", rule.alias("rule"), verdict.alias("verdict"), url_tokens().alias("tokens"))
-    index = mine_rules(judged).withColumnRenamed("tokens", "needed")
+    known = judged
+    if labels is not None:
+        host, path = split_url(F.col("url").cast("string"))
+        known = labels.select(host.alias("host"), path.alias("path"), "verdict").where("verdict is not null")
+        known = known.select(url_tokens().alias("tokens"), "verdict")
+    index = mine_rules(known).withColumnRenamed("tokens", "needed")
     open_urls = judged.where("rule is null").select("page_id", "tokens", F.explode("tokens").alias("key"))
     hits = (
         open_urls.join(index, "key").where(F.size(F.array_except("needed", "tokens")) == 0)
