@@ -18,6 +18,7 @@ from cytolake.llm import (
     ngram_join,
     url_filter,
     warc,
+    whitening,
 )
 from cytolake.session import reliable_checkpoint, run_path
 
@@ -89,3 +90,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with repaired roles, rendered turn by turn."""
     return chat.format_conversations(table(spark, folder, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight leading principal components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"), count=8)
