@@ -16,6 +16,7 @@ from cytolake.llm import (
     language_id,
     license_scan,
     ngram_join,
+    ranked_search,
     url_filter,
     warc,
     whitening,
@@ -95,3 +96,8 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings on their eight leading principal components, scaled to unit variance."""
     return whitening.whiten(table(spark, folder, "embeddings"), count=8)
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=50)
