@@ -16,6 +16,7 @@ from cytolake.llm import (
     language_id,
     license_scan,
     ngram_join,
+    personal_data,
     ranked_search,
     url_filter,
     warc,
@@ -101,3 +102,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=50)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
