@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,102 +93,116 @@ def forest(setting: dict, seed: int, features_per_split: str = "2", label: str =
     return RandomForestClassifier(
         featuresCol="features", labelCol=label, weightCol=weight, numTrees=int(setting["n_trees"]),
         maxDepth=int(setting["max_depth"]), minInstancesPerNode=min_instances(setting),
-        featureSubsetStrategy=features_per_split, seed=seed, impurity="gini",
+        featureSubsetStrategy=features_per_split, seed=seed, impurity="gini", cacheNodeIds=True,
     )
 
 
-def forest_scores(model, df: DataFrame) -> DataFrame:
-    """Probability of class 1 from a fitted forest."""
-    return model.transform(df).withColumn("score", vector_to_array("probability")[1])
+@dataclass(frozen=True)
+class Split:
+    """Folds that a forest trains on and folds that it is scored on; the scores carry ``name``."""
 
+    name: str
+    train: tuple[int, ...]
+    test: tuple[int, ...]
 
-def _fit_jvm(estimator, df: DataFrame):
-    """Fit an MLlib estimator and keep the JVM model.
 
-    Wrapping a fitted forest in its Python class inspects every property,
-    including the list of trees, which costs one gateway round trip per tree;
-    the grid search only needs to score the model, so it stays in the JVM.
+def evaluate_forests(data: DataFrame, tasks: Sequence[tuple[dict, Split]], seed: int, path: str,
+                     parallelism: int = 12) -> dict[tuple[tuple, str], tuple[float, float]]:
+    """ROC-AUC and average precision of forests, per (``forest_key`` of the setting, name of the split).
+
+    ``data`` holds ``features``, a double ``label`` and ``fold``. Each distinct
+    setting is trained once on each set of training folds, with classes weighted
+    inversely to their frequency there; splits that train on the same folds share
+    it. Scores are written under ``path``, a folder of this run, and ranked in
+    one pass. Fits run side by side, so that several share the cluster.
     """
-    estimator._transfer_params_to_java()
-    return estimator._java_obj.fit(df._jdf)
+    counts = {(r["fold"], r["label"]): r["count"] for r in data.groupBy("fold", "label").count().collect()}
+    splits: dict[tuple, set] = {}
+    for setting, split in tasks:
+        splits.setdefault((forest_key(setting), tuple(sorted(split.train))), set()).add(split)
+
+    def run(item) -> str:
+        number, ((key, train), mine) = item
+        per_class = {y: sum(counts.get((k, y), 0) for k in train) for y in (0.0, 1.0)}
+        weight = F.when(F.col("label") == 1, F.lit(sum(per_class.values()) / (2 * max(per_class[1.0], 1)))).otherwise(
+            F.lit(sum(per_class.values()) / (2 * max(per_class[0.0], 1))))
+        n_trees, depth, least = key
+        setting = {"n_trees": n_trees, "max_depth": depth, "min_samples_leaf": least, "min_samples_split": 2}
+        model = forest(setting, seed).fit(data.where(F.col("fold").isin(*train)).withColumn("weight", weight))
+        names = F.array_compact(F.array(*[F.when(F.col("fold").isin(*s.test), F.lit(s.name)) for s in mine]))
+        scored = model.transform(data.where(F.col("fold").isin(*{k for s in mine for k in s.test})))
+        out = f"{path}/fit={number}"
+        scored.select("label", vector_to_array("probability")[1].alias("score"), F.explode(names).alias("split"),
+                      F.lit(n_trees).alias("n_trees"), F.lit(depth).alias("depth"), F.lit(least).alias("least")
+                      ).write.parquet(out)
+        return out
 
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(run, enumerate(sorted(splits.items(), key=lambda x: x[0]))))
+    scores = data.sparkSession.read.parquet(path)
+    metrics = ranking_metrics(scores, "label", "score", ["n_trees", "depth", "least", "split"]).collect()
+    return {((r["n_trees"], r["depth"], r["least"]), r["split"]): (r["auc"], r["average_precision"]) for r in metrics}
 
-def _transform_jvm(jmodel, df: DataFrame) -> DataFrame:
-    return DataFrame(jmodel.transform(df._jdf), df.sparkSession)
 
+def forest_key(setting: dict) -> tuple[int, int, int]:
+    """Settings with equal keys describe the same forest: trees, depth and smallest node."""
+    return int(setting["n_trees"]), int(setting["max_depth"]), min_instances(setting)
 
-def first_trees(jmodel, k: int, spark: SparkSession):
-    """The forest made of the first ``k`` trees of a fitted (JVM) forest.
 
-    The trees of a random forest are grown independently, each on its own
-    bootstrap sample, so the first k trees of a larger forest form a forest
-    of k trees (the warm-start view of a forest). One fit of the largest
-    size then scores every smaller size of the grid.
-    """
-    if k >= jmodel.getNumTrees():
-        return jmodel
-    gateway = spark.sparkContext._gateway
-    jvm = gateway.jvm
-    trees = jmodel.trees()
-    subset = gateway.new_array(jvm.org.apache.spark.ml.classification.DecisionTreeClassificationModel, k)
-    for i in range(k):
-        subset[i] = trees[i]
-    return jvm.org.apache.spark.ml.classification.RandomForestClassificationModel(
-        jmodel.uid(), subset, jmodel.numFeatures(), jmodel.numClasses()
-    )
+def search_forests(data: DataFrame, settings: list[dict], seed: int, path: str, folds: int = 5) -> list[list[tuple]]:
+    """Per setting: (ROC-AUC, average precision) on every fold, by forests trained on all other folds."""
+    splits = [Split(str(k), tuple(j for j in range(folds) if j != k), (k,)) for k in range(folds)]
+    found = evaluate_forests(data, [(s, split) for s in settings for split in splits], seed, path)
+    return [[found[forest_key(s), split.name] for split in splits] for s in settings]
+
+
+def best_setting(settings: list[dict], scores: list[list[float]]) -> int:
+    """Position of the setting with the highest mean score; the first one on ties."""
+    means = [statistics.fmean(s) for s in scores]
+    return means.index(max(means))
 
 
-def cross_validate_forests(
-    data: DataFrame,
-    settings: list[dict],
-    seed: int,
-    folds: int = 5,
-    label: str = "label",
-    parallelism: int = 8,
-) -> dict[tuple, list[tuple[float, float]]]:
-    """Per (n_trees, max_depth, min_instances): (ROC-AUC, average precision) on each held-out fold.
-
-    ``data`` holds ``features``, ``label``, ``weight`` and ``fold``. For each
-    depth, minimum node size and fold one forest of the largest tree count is
-    fitted; smaller tree counts are scored on its leading trees. Fits run in
-    a thread pool, so several distributed fits share the cluster.
+def nested_evaluation(data: DataFrame, settings: list[dict], seed: int, path: str) -> list[tuple[int, dict, float, float]]:
+    """Per fold k of five: the setting chosen without it, and that forest's ROC-AUC and average precision on it.
+
+    For fold k the whole search runs over two inner folds made of the other four:
+    folds k+1 and k+2 against k+3 and k+4, counted in a ring. Each such pair of
+    neighbours is an inner training set of two outer folds, which share its forests.
     """
-    tree_counts = sorted({int(s["n_trees"]) for s in settings})
-    shapes = sorted({(int(s["max_depth"]), min_instances(s)) for s in settings})
-    largest = tree_counts[-1]
-
-    def run(item):
-        (depth, min_inst), k = item
-        setting = {"n_trees": largest, "max_depth": depth, "min_samples_leaf": min_inst, "min_samples_split": 2}
-        train = data.where(F.col("fold") != k)
-        test = data.where(F.col("fold") == k)
-        jmodel = _fit_jvm(forest(setting, seed, label=label), train)
-        # All tree counts of this fit are scored together: one ranking job per fit.
-        scored = None
-        for t in tree_counts:
-            part = _transform_jvm(first_trees(jmodel, t, data.sparkSession), test)
-            part = part.select(label, vector_to_array("probability")[1].alias("score"), F.lit(t).alias("trees"))
-            scored = part if scored is None else scored.unionByName(part)
-        metrics = ranking_metrics(scored, label, "score", ["trees"]).collect()
-        return {(r["trees"], depth, min_inst): (k, r["auc"], r["average_precision"]) for r in metrics}
-
-    items = [(shape, k) for shape in shapes for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, items))
-    scores: dict[tuple, list] = {}
-    for res in results:
-        for key, (k, auc, ap) in res.items():
-            scores.setdefault(key, [None] * folds)[k] = (auc, ap)
-    return scores
+    inner = []
+    for k in range(5):
+        one, two = ((k + 1) % 5, (k + 2) % 5), ((k + 3) % 5, (k + 4) % 5)
+        inner.append([Split(f"{k}a", one, two), Split(f"{k}b", two, one)])
+    found = evaluate_forests(data, [(s, split) for s in settings for pair in inner for split in pair], seed, f"{path}/inner")
+    chosen = [settings[best_setting(settings, [[found[forest_key(s), split.name][0] for split in pair] for s in settings])]
+              for pair in inner]
+    outer = [Split(str(k), tuple(j for j in range(5) if j != k), (k,)) for k in range(5)]
+    scores = evaluate_forests(data, list(zip(chosen, outer)), seed, f"{path}/outer")
+    return [(k, s, *scores[forest_key(s), str(k)]) for k, s in enumerate(chosen)]
+
+
+def forest_model(data: DataFrame, features: Sequence[str], setting: dict, seed: int) -> PipelineModel:
+    """A forest fitted on all rows, together with the step that collects its features."""
+    collect = VectorAssembler(inputCols=list(features), outputCol="features")
+    rows = collect.transform(data).select("features", F.col("label").cast("double"), "weight")
+    return PipelineModel([collect, forest(setting, seed).fit(rows)])
+
+
+def logistic_model(data: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """The logistic baseline fitted on all rows, together with the scaling of its features."""
+    scaled = {c: f"(`{c}` - {mean!r}D) / {(sd or 1.0)!r}D AS `z_{c}`" for c, (mean, sd) in scaling_stats(data, features).items()}
+    scale = SQLTransformer(statement=f"SELECT *, {', '.join(scaled.values())} FROM __THIS__")
+    names = [f"z_{c}" for c in features]
+    return PipelineModel([scale, VectorAssembler(inputCols=names, outputCol="features"), fit_logistic(scale.transform(data), names)])
 
 
-def fit_forest(setting: dict, seed: int, rows: DataFrame, label: str = "label"):
-    """Fit one forest of ``setting`` on ``rows`` (kept as a JVM model)."""
-    return _fit_jvm(forest(setting, seed, label=label), rows)
+def positive_probability(model: PipelineModel, data: DataFrame, out: str) -> DataFrame:
+    """Add the probability of class 1 as column ``out``."""
+    return model.transform(data).select(*data.columns, vector_to_array("probability")[1].alias(out))
 
 
-def importance_table(spark: SparkSession, jmodel, features: Sequence[str]) -> DataFrame:
+def importance_table(spark: SparkSession, model: PipelineModel, features: Sequence[str]) -> DataFrame:
     """Impurity importances of a fitted forest, one row per feature, largest first."""
-    values = list(jmodel.featureImportances().toArray())
+    values = model.stages[-1].featureImportances.toArray()
     rows = [(f, float(v)) for f, v in zip(features, values)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")

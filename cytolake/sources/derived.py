@@ -1,11 +1,12 @@
-"""Derived tables kept under the shared folder and keyed by a fingerprint of their inputs.
+"""Derived tables and fitted models, kept under the shared folder and keyed by what they were made from.
 
 A derived table (for example the current sheet rows) is written once and
 read by every later job while its inputs are unchanged. The key is a hash of
 the input files' paths, sizes and modification times as reported by the
-Hadoop file system, so a new or rewritten input file yields a new table.
-Tables are written to a temporary folder and renamed into place, so a
-reader never sees a partly written table.
+Hadoop file system, so a new or rewritten input file yields a new table, and
+of a version: the parameters and the edition of the method. Tables and models
+are written to a temporary folder and renamed into place, so a reader never
+sees a partly written one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.session import table_path
@@ -42,17 +44,28 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:32]
 
 
-def cached_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """The derived table ``name`` for ``inputs``: read it if present, else build, write and read it."""
+def _kept(spark: SparkSession, kind: str, name: str, inputs: list[str], version: str, write: Callable[[str], None]) -> str:
+    """Path of something written once for ``inputs`` and ``version``; ``write`` makes it if it isn't there."""
     jvm, conf = _hadoop(spark)
-    target = table_path(spark, "derived", name, fingerprint(spark, inputs))
+    key = hashlib.sha256(f"{fingerprint(spark, inputs)} {version}".encode()).hexdigest()[:32]
+    target = table_path(spark, kind, name, key)
     tpath = jvm.org.apache.hadoop.fs.Path(target)
     fs = tpath.getFileSystem(conf)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")):
+    if not fs.exists(tpath):
         staging = f"{target}.staging-{uuid.uuid4().hex}"
-        build().write.mode("overwrite").parquet(staging)
+        write(staging)
         fs.mkdirs(tpath.getParent())
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tpath):
-            # Another job published the same table first; its rows are identical.
+            # Another job published the same first; its content is identical.
             fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return spark.read.parquet(target)
+    return target
+
+
+def cached_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame], version: str = "1") -> DataFrame:
+    """The derived table ``name`` for ``inputs`` and ``version``: read it if present, else build, write and read it."""
+    return spark.read.parquet(_kept(spark, "derived", name, inputs, version, lambda path: build().write.parquet(path)))
+
+
+def stored_model(spark: SparkSession, name: str, inputs: list[str], fit: Callable[[], PipelineModel], version: str = "1") -> PipelineModel:
+    """The fitted model ``name`` for ``inputs`` and ``version``: load it if it was saved, else fit, save and load it."""
+    return PipelineModel.load(_kept(spark, "models", name, inputs, version, lambda path: fit().write().save(path)))
