@@ -44,7 +44,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:32]
 
 
-def _kept(spark: SparkSession, kind: str, name: str, inputs: list[str], version: str, write: Callable[[str], None]) -> str:
+def stored_once(spark: SparkSession, kind: str, name: str, inputs: list[str], version: str, write: Callable[[str], None]) -> str:
     """Path of something written once for ``inputs`` and ``version``; ``write`` makes it if it isn't there."""
     jvm, conf = _hadoop(spark)
     key = hashlib.sha256(f"{fingerprint(spark, inputs)} {version}".encode()).hexdigest()[:32]
@@ -63,9 +63,9 @@ def _kept(spark: SparkSession, kind: str, name: str, inputs: list[str], version:
 
 def cached_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame], version: str = "1") -> DataFrame:
     """The derived table ``name`` for ``inputs`` and ``version``: read it if present, else build, write and read it."""
-    return spark.read.parquet(_kept(spark, "derived", name, inputs, version, lambda path: build().write.parquet(path)))
+    return spark.read.parquet(stored_once(spark, "derived", name, inputs, version, lambda path: build().write.parquet(path)))
 
 
 def stored_model(spark: SparkSession, name: str, inputs: list[str], fit: Callable[[], PipelineModel], version: str = "1") -> PipelineModel:
     """The fitted model ``name`` for ``inputs`` and ``version``: load it if it was saved, else fit, save and load it."""
-    return PipelineModel.load(_kept(spark, "models", name, inputs, version, lambda path: fit().write().save(path)))
+    return PipelineModel.load(stored_once(spark, "models", name, inputs, version, lambda path: fit().write().save(path)))

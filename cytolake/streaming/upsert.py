@@ -88,17 +88,20 @@ def upsert(
     return touched
 
 
-def publish(spark: SparkSession, state_path: str, out_path: str, view: Callable[[DataFrame], DataFrame],
-            touched: list[int]) -> None:
-    """Rewrite the buckets ``touched`` of a published table derived bucket-wise from the state.
+def rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
+    """Replace the buckets ``touched`` of a published table by ``rows``; other buckets stay as they are.
 
     Every touched bucket also gets a row with nothing but its number, so that a
     bucket whose rows are all gone is rewritten too; ``read_published`` leaves
     these rows out.
     """
-    if not touched:
-        return
-    state = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
     marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    out = view(state).unionByName(marks, allowMissingColumns=True)
-    replace_partitions(out.hint("rebalance", F.col("bucket")), out_path, ["bucket"])
+    out = rows.unionByName(marks, allowMissingColumns=True)
+    replace_partitions(out.hint("rebalance", F.col("bucket")), path, ["bucket"])
+
+
+def publish(spark: SparkSession, state_path: str, out_path: str, view: Callable[[DataFrame], DataFrame],
+            touched: list[int]) -> None:
+    """Rewrite the buckets ``touched`` of a published table derived bucket-wise from the state."""
+    if touched:
+        rewrite_buckets(spark, view(spark.read.parquet(state_path).where(F.col("bucket").isin(touched))), out_path, touched)
