@@ -10,9 +10,11 @@ these two places the tokens agree exactly with those of the whole text.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,9 @@ from cytolake.llm.words import power_tables, mix, slices, utf8_buffer
 
 # The split pattern of byte-level BPE tokenizers.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A run of white space is one word, but for its last character if more text follows. Long runs are cut out here, since
+# the split pattern overflows on them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 WINDOW = 16  # bytes under the rolling hash
 CHUNK_BYTES = 256  # a chunk's mean length
 CACHE_BYTES = 32 << 20  # text of chunks that a task remembers
@@ -52,11 +57,21 @@ class ChunkCodec:
         self.special = tuple(special)
         self.decimal = [b"%d" % i for i in range(max([*ranks.values(), *special.values()]) + 1)]
         self.library = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = functools.cache(
+            lambda: tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens=special))
         self.cache: dict[bytes, tuple] = {}
         self.cached = 0
 
     def encode_piece(self, raw: bytes) -> list[int]:
         text = raw.decode()
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text) if len(text) >= 1000 else ():
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._encode(text[at : run.start()]) + self.unsplit().encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self._encode(text[at:]) if at else self._encode(text)
+
+    def _encode(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
             return self.library.encode(text, allowed_special="all")
         return self.library.encode_ordinary(text)

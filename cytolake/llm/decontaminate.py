@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cytolake.llm.fm_index import FMIndex
 from cytolake.llm.words import LETTER_OR_DIGIT, find_words, slices, utf8_buffer
+from cytolake.session import reliable_checkpoint
 
 # Characters of benchmark text searched in one pass; a larger benchmark takes several passes.
 PASS_CHARS = 16_000_000
@@ -28,9 +29,9 @@ SPANS = "array<struct<first:long,last:long>>"
 
 
 class Phrases:
-    """All windows of ``window`` consecutive words of the items; a shorter item is one window."""
+    """All windows of ``window`` consecutive words of the items; an item of fewer words, but ``shortest`` at least, is one window."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str, str]], window: int, shortest: int = 1):
         words = find_words(pa.array([text for _, text in items], pa.string()), LETTER_OR_DIGIT)
         self.names = np.array([name for name, _ in items], dtype=object)
         self.vocabulary = np.unique(words.hash)
@@ -39,7 +40,7 @@ class Phrases:
         number = np.searchsorted(self.vocabulary, words.hash) + 1
         by_length: dict[int, tuple[list, list]] = {}
         for item, (i, j) in enumerate(zip(words.first[:-1], words.first[1:])):
-            if j > i:
+            if j - i >= shortest:
                 length = min(window, j - i)
                 rows, owners = by_length.setdefault(length, ([], []))
                 cut = np.lib.stride_tricks.sliding_window_view(number[i:j], length)
@@ -138,7 +139,7 @@ def _shards(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator[Sha
         yield shard
 
 
-def _passes(benchmark: DataFrame, window: int) -> list:
+def _passes(benchmark: DataFrame, window: int, shortest: int = 1) -> list:
     """The benchmark's phrases in broadcasts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where(
         "item_id is not null and text is not null"
@@ -148,7 +149,7 @@ def _passes(benchmark: DataFrame, window: int) -> list:
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
     spark = benchmark.sparkSession
     return [
-        spark.sparkContext.broadcast(Phrases([tuple(r) for r in items.where(part == k).collect()], window))
+        spark.sparkContext.broadcast(Phrases([tuple(r) for r in items.where(part == k).collect()], window, shortest))
         for k in range(n)
     ]
 
@@ -213,11 +214,53 @@ def _merged(spans: list) -> list:
     return merged
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def _cut(texts: pa.Array, spans: list[list]) -> list[str]:
+    """The texts without their spans; a line break takes the place of each."""
+    data, offsets = utf8_buffer(texts)
+    out = []
+    for i, mine in enumerate(spans):
+        raw = data[offsets[i] : offsets[i + 1]].tobytes()
+        edges = [0, *(e for s in mine for e in (s[2], s[3])), len(raw)]
+        out.append(b"\n".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode())
+    return out
+
+
+def _cut_all(phrases: Phrases, texts: list[str]) -> list[str]:
+    """Cut texts until no phrase is left: the words around a cut can form a phrase together."""
+    left = np.arange(len(texts))
+    while len(left):
+        shard = Shard(phrases)
+        held = pa.array([texts[i] for i in left], pa.large_string())
+        shard.add(None, held)
+        spans, _ = shard.search()
+        for i, text in zip(left, _cut(held, spans)):
+            texts[i] = text
+        left = left[[bool(s) for s in spans]]
+    return texts
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, shortest: int = 5) -> DataFrame:
     """Cut every span that ``find_passages`` would report out of ``text``; all other columns and texts stay as they are.
 
-    A line break takes the place of each span. No document is dropped.
+    A line break takes the place of each span, and a text is cut again where the
+    words around a cut form a new match, so that no passage is left. Items of
+    fewer than ``shortest`` words are left in: they are common phrases rather
+    than passages. No document is dropped.
     """
+    passes = _passes(benchmark, window, shortest)
+    docs = _remove_once(docs, passes)
+    if len(passes) == 1:
+        return docs
+    # Every pass knows only its own items, so what is left is searched by all again until nothing is cut.
+    size, before = None, None
+    while size is None or size != before:
+        docs, before = reliable_checkpoint(docs), size
+        size = docs.agg(F.sum(F.length("text"))).first()[0]
+        docs = _remove_once(docs, passes) if size != before else docs
+    return docs
+
+
+def _remove_once(docs: DataFrame, passes: list) -> DataFrame:
     place, width = docs.columns.index("text"), len(docs.columns)
 
     # Every pass searches the original text. Its spans travel in a last column to the last pass, which cuts.
@@ -237,13 +280,12 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
                         column = pa.array([[[int(x) for x in s] for s in m] for m in mine], pa.list_(pa.list_(pa.int64())))
                         yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, carried])
                         continue
-                    if any(mine):
-                        data, offsets = utf8_buffer(texts)
+                    hit = [i for i, x in enumerate(mine) if x]
+                    if hit:
                         column = rows.column(place).to_pylist()
-                        for i in (i for i, x in enumerate(mine) if x):
-                            raw = data[offsets[i] : offsets[i + 1]].tobytes()
-                            edges = [0, *(e for s in mine[i] for e in (s[2], s[3])), len(raw)]
-                            column[i] = b"\n".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+                        cut = _cut(texts.take(pa.array(hit)), [mine[i] for i in hit])
+                        for i, text in zip(hit, _cut_all(shared.value, cut)):
+                            column[i] = text
                         columns = [*rows.columns]
                         columns[place] = pa.array(column, rows.schema.field(place).type)
                         rows = pa.RecordBatch.from_arrays(columns, schema=rows.schema)
@@ -254,7 +296,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
     carried = "spans " + " ".join(docs.columns)  # a name that no column of docs has
     schema = docs.schema
     with_spans = StructType([*schema.fields, StructField(carried, ArrayType(ArrayType(LongType())))])
-    *before, final = _passes(benchmark, window)
+    *before, final = passes
     for shared in before:
         docs = docs.mapInArrow(run_with(shared, False), with_spans)
     return docs.mapInArrow(run_with(final, True), schema)

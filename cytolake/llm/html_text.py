@@ -56,6 +56,9 @@ OTHERS_NAMES = frozenset(
     "related related-posts related-articles recommended recommendations comment comments comment-list comments-area "
     "comments-section replies disqus disqus_thread".split()
 )
+# Words that name only the box round a part, and words that say that a part is absent or elsewhere.
+BOX_WORDS = frozenset("area bar block box container inner list message panel section wrap wrapper".split())
+NOT_WORDS = frozenset("has hide hides no not with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -66,6 +69,16 @@ ATTRIBUTE = re.compile(r"([\w-]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；]")
 
 
+def _part_name(name: str) -> str:
+    """What a class name or id calls a part: its last word without words for boxes, such as comments in user-comments-list."""
+    words = re.split("[-_]+", name)
+    if not NOT_WORDS.isdisjoint(words):
+        return name
+    while len(words) > 1 and words[-1] in BOX_WORDS:
+        words.pop()
+    return words[-1]
+
+
 def _stands_apart(tag: str, rest: str, in_article: bool) -> int:
     """1 if the element is set apart, 2 if it also holds articles other than the page's own, else 0."""
     if tag in APART or (tag == "header" and not in_article):
@@ -77,6 +90,7 @@ def _stands_apart(tag: str, rest: str, in_article: bool) -> int:
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name in ("class", "id") and tag not in ("html", "body", "main", "article") and tag not in HEADINGS:
             names = value.split()
+            names += [part for part in map(_part_name, names) if part not in HEADER_NAMES]
             if not OTHERS_NAMES.isdisjoint(names):
                 return 2
             if not APART_NAMES.isdisjoint(names) or not in_article and not HEADER_NAMES.isdisjoint(names):
@@ -88,8 +102,9 @@ def _stands_apart(tag: str, rest: str, in_article: bool) -> int:
     return apart
 
 
-def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[str], list[int], list[int], list[int]]:
-    """Blocks of text outside set-apart parts, the tag path of each, and every path's parent and outermost article or main (or 0).
+def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[str], list[int], list[int], list[int], list[int]]:
+    """Blocks of text outside set-apart parts, the tag path of each, every path's parent and outermost article or main (or 0),
+    and the paths of main headings.
 
     An element that holds the page's article or main element is never set apart. Where such an element is only found in a
     set-apart part, the page is read again with the places of the elements ``around`` it.
@@ -183,12 +198,12 @@ def text_blocks(page: str, around: frozenset[int] = frozenset()) -> tuple[list[s
         inside = inside or (covered["article"] if not seen else ())
         if inside:
             return text_blocks(page, frozenset(inside))
-    return blocks, paths, parent, article
+    return blocks, paths, parent, article, [path for (_, tag), path in number.items() if tag == "h1"]
 
 
 def main_text(page: str) -> str:
     """The main text of one page: its content blocks in page order, one line each."""
-    blocks, paths, parent, article = text_blocks(page)
+    blocks, paths, parent, article, headings = text_blocks(page)
     if not blocks:
         return ""
     path = np.array(paths)
@@ -210,6 +225,13 @@ def main_text(page: str) -> str:
         content[i] |= content[up[i]]
     keep = content[up[path]]
     keep |= (around > 0) & np.isin(around, around[keep])
+    if not around.any():
+        # A page without an article element may have the headline beside the container of its text, or further out.
+        above = {0}
+        while main:
+            above.add(main)
+            main = up[main]
+        keep |= np.isin(path, [h for h in headings if up[h] in above])
     return "\n".join(b for b, kept in zip(blocks, keep) if kept)
 
 

@@ -104,7 +104,7 @@ def test_benchmark_passages(spark, docs, nothing):
 
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_passages(docs, benchmark).collect()}
     assert got == {i: brute(t) for i, t in enumerate(TEXTS)}
-    clean = decontaminate.remove_passages(docs, benchmark)
+    clean = decontaminate.remove_passages(docs, benchmark, shortest=1)
     assert clean.columns == docs.columns and clean.count() == len(TEXTS)
     assert decontaminate.find_passages(clean, benchmark).where("n_hit > 0").count() == 0
     assert decontaminate.find_passages(nothing, benchmark).count() == 0
@@ -124,6 +124,27 @@ def test_benchmark_size_does_not_change_the_cut(spark, monkeypatch):
         assert clean.schema == docs.schema and {r.doc_id: r.text for r in clean.collect()} == want
 
 
+def test_cut_leaves_no_passage_and_keeps_short_items(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    # Once the inner passage is gone, the words around it form the next one.
+    texts = [f"x w0 w1 w2 w3 w4 {item} w5 w6 w7 w8 w9 y", "yes, it stays: two words", f"a {item} b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "yes"), (3, "two words")], "item_id long, text string")
+    clean = decontaminate.remove_passages(docs, benchmark)
+    assert [r.text.split() for r in clean.orderBy("doc_id").collect()] == [["x", "y"], texts[1].split(), ["a", "b"]]
+
+
+@pytest.mark.parametrize("blank", [" " * 2_000_000, "\n" * 2_000_000, "\t \u00a0\r\n\u3000" * 300_000])
+def test_bpe_of_endless_white_space(spark, blank):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [blank, f"a{blank}b", f"a.{blank}\n{blank[:5000]}<|endoftext|>{blank[:1500]}1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in bpe.encode_documents(docs).collect()}
+    assert found == {i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_bpe_equals_the_library(docs):
     from tokenizers import Tokenizer
 
