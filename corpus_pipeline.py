@@ -15,11 +15,19 @@ from cytolake.llm.jobs import table
 from cytolake.session import run_path
 
 
-def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: those that are null or have no letter."""
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, wanted: tuple[str, ...] | None = None) -> DataFrame:
+    """Drop documents without a language (null texts and texts without a letter), and give each other one its language.
+
+    A missing ``lang`` becomes the language found. With ``wanted``, documents
+    found to be in other languages go too. Without any labelled text there is
+    nothing to learn from; then every document is without a language.
+    """
     found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    keep = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    if wanted:
+        keep = keep.where(F.col("lang_pred").isin(*wanted))
+    columns = [F.coalesce(docs[c], keep["lang_pred"]).alias(c) if c == "lang" else docs[c] for c in docs.columns]
+    return docs.join(keep, docs["doc_id"] == keep["doc_id"]).select(columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of benchmark items out of the texts; n_chars follows where a text changed."""
-    cut = decontaminate.remove_passages(docs.withColumn("before", F.length("text")), table(spark, folder, "benchmark"))
-    changed = F.length("text") != F.col("before")
-    return cut.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("before")
+    """Cut passages of benchmark items out of the texts; ``n_chars``, if there, follows."""
+    cut = decontaminate.remove_passages(docs, table(spark, folder, "benchmark"))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
