@@ -2,7 +2,8 @@
 
 Writers replace earlier output (``mode('overwrite')``), so a rerun of a job
 gives the same folders. The reader binds CSV columns by header name and casts
-them to a declared schema, treating a list of tokens as missing.
+them to a declared schema, treating a list of tokens as missing; what it can't
+read is reported row by row.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cytolake.operators.ranks import join_groups
+from cytolake.session import reliable_checkpoint
 
 # Field texts read as missing in delivered CSV sheets (compared exactly: 'none' and ' NA' are values).
 DEFAULT_NULL_TOKENS = (
@@ -22,36 +24,55 @@ DEFAULT_NULL_TOKENS = (
 )
 
 
-def read_csv_typed(
+def csv_headers(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, int]:
+    """The column names of every CSV file (file, header), and the greatest number of columns."""
+    lines = spark.read.option("recursiveFileLookup", True).text(paths).where("trim(value) <> '' AND _metadata.file_block_start = 0")
+    first = F.min_by("value", "place").alias("line")
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    lines = reliable_checkpoint(lines.groupBy("file").agg(first))
+    width = lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    names = F.from_csv("line", ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    return lines.select("file", F.array(*[names[f"c{i}"] for i in range(width)]).alias("header")), width
+
+
+def read_csv_checked(
     spark: SparkSession,
     paths: str | list[str],
     schema: T.StructType,
     null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
-    max_columns: int = 64,
 ) -> DataFrame:
-    """Read headed CSV files, bind each file's columns by its own header, and cast them to ``schema``.
-
-    Files may order their columns differently and hold further columns, up to
-    ``max_columns`` in all. Text is kept character for character, line breaks
-    inside quotes included; a field whose whole text is a null token is null.
-    A file without all of the schema's columns in its header gives no rows.
+    """Read headed CSV files, bind each file's columns by its own header, cast them to ``schema`` and tell what can't be read.
+
+    Files may order their columns differently and hold any number of further
+    columns. Text is kept character for character, line breaks inside quotes
+    included; a field whose whole text is a null token is null. Every row of
+    every file is returned, with a last column ``problems`` in ascending order:
+    ``COLUMN=TEXT`` for a field that is no value of its type, ``COLUMN missing``
+    for a column that the file's header lacks, and ``more fields than columns``.
+    Unreadable and missing fields are null.
     """
-    names = F.array(*[F.lit(f.name) for f in schema.fields])
-    columns = [f"_c{i}" for i in range(max_columns)]
+    headers, width = csv_headers(spark, paths)
+    columns = [f"_c{i}" for i in range(width + 1)]
     raw = (
         spark.read.schema(", ".join(f"{c} string" for c in columns))
-        .option("multiLine", True).option("escape", '"')
+        .options(multiLine=True, escape='"', header=True, enforceSchema=True, recursiveFileLookup=True)
         .csv(paths)
         .select(F.array(*columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
     )
-    is_header = F.size(F.array_except(names, "fields")) == 0
-    headers = raw.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
-    rows = join_groups(raw.where(~is_header), headers, ["file"])
-    out = []
+    rows = join_groups(raw, headers, ["file"])
+    out, problems = [], []
     for field in schema.fields:
-        text = F.get("fields", F.array_position("header", F.lit(field.name)).cast("int") - 1)
-        out.append(F.when(~text.isin(list(null_tokens)), text).cast(field.dataType).alias(field.name))
-    return rows.select(out)
+        place = F.array_position("header", F.lit(field.name)).cast("int")
+        text = F.when(place > 0, F.get("fields", place - 1))
+        text = F.when(~text.isin(list(null_tokens)), text)
+        value = text.try_cast(field.dataType)
+        out.append(value.alias(field.name))
+        unreadable = F.when(text.isNotNull() & value.isNull(), F.concat(F.lit(f"{field.name}="), text))
+        problems.append(F.when(F.coalesce(place, F.lit(0)) == 0, F.lit(f"{field.name} missing")).otherwise(unreadable))
+    known = F.size(F.array_compact("header"))
+    beyond = F.exists(F.slice("fields", known + 1, F.lit(width + 1)), lambda x: x.isNotNull())
+    problems.append(F.when(beyond, F.lit("more fields than columns")))
+    return rows.select(*out, F.array_sort(F.array_compact(F.array(*problems))).alias("problems"))
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, small: bool = False) -> None:

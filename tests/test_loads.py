@@ -67,3 +67,26 @@ def test_conflicts_flag_the_load(spark, odd):
     found = quality.subject_key_conflicts(spark, odd).count()
     status = spark.read.parquet(store_path(spark, odd, "load_status/subjects")).first()
     assert (status["conflicts"], status["failed"]) == (found, found > 0)
+
+
+def test_every_csv_row_loads_or_is_rejected_with_its_problems(spark, tmp_path):
+    # Made-up sheets: a wide one, one without a column, one with damaged fields, one with a header only.
+    names = [f.name for f in COUNT_SHEET_SCHEMA.fields]
+    good = ["p", "s", "healthy", "30", "M", "none", "", "x1", "WB", "0", "1", "2", "3", "4", "5", "f.csv", "2025-01-02T03:04:05.000006Z"]
+
+    def write(name, header, *lines):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("".join(",".join(line) + "\n" for line in (header, *lines)))
+
+    extra = [f"note{i}" for i in range(100)]
+    write("wide.csv", extra + names, ["n"] * 100 + good)
+    write("deep/short.csv", [n for n in names if n != "age"], good[:3] + good[4:])
+    damaged = [*good[:3], "ten", *good[4:10], "1.5x", *good[11:16], "soon"]
+    write("damaged.csv", names, good, damaged, [*good, "more"])
+    write("empty.csv", names)
+    root = str(tmp_path / "out")
+    loaded = tables.load_csv_sheets(spark, str(tmp_path / "in"), root).collect()
+    assert len(loaded) == 2 and all(r["age"] == 30 and r["monocyte"] == 5 and r["response"] is None for r in loaded)
+    rejected = sorted(r["problems"] for r in tables.rejected_sheet_rows(spark, root).collect())
+    assert rejected == [["age missing"], ["age=ten", "b_cell=1.5x", "exported_at=soon"], ["more fields than columns"]]
+    assert spark.read.parquet(f"{root}/samples").count() == 1
