@@ -110,35 +110,44 @@ def evaluate_forests(data: DataFrame, tasks: Sequence[tuple[dict, Split]], seed:
                      parallelism: int = 12) -> dict[tuple[tuple, str], tuple[float, float]]:
     """ROC-AUC and average precision of forests, per (``forest_key`` of the setting, name of the split).
 
-    ``data`` holds ``features``, a double ``label`` and ``fold``. Each distinct
-    setting is trained once on each set of training folds, with classes weighted
-    inversely to their frequency there; splits that train on the same folds share
-    it. Scores are written under ``path``, a folder of this run, and ranked in
-    one pass. Fits run side by side, so that several share the cluster.
+    ``data`` holds ``features``, a double ``label`` and ``fold``. Every setting's
+    trees are trained on its training folds, with classes weighted inversely to
+    their frequency there. A forest's probability is the mean of its trees', so
+    settings that differ only in size are built from the same equal parts: 300
+    trees are three forests of 100, each with a seed of its own, and 100 trees are
+    the first of them. Splits that train on the same folds share forests. Scores
+    are written under ``path``, a folder of this run, and ranked in one pass. Fits
+    run side by side, so that several share the cluster.
     """
     counts = {(r["fold"], r["label"]): r["count"] for r in data.groupBy("fold", "label").count().collect()}
-    splits: dict[tuple, set] = {}
+    part = math.gcd(*(int(setting["n_trees"]) for setting, _ in tasks))
+    wanted: dict[tuple, set] = {}
     for setting, split in tasks:
-        splits.setdefault((forest_key(setting), tuple(sorted(split.train))), set()).add(split)
+        n_trees, depth, least = forest_key(setting)
+        wanted.setdefault((depth, least, tuple(sorted(split.train))), set()).add((n_trees, split))
 
-    def run(item) -> str:
-        number, ((key, train), mine) = item
+    def run(item) -> None:
+        number, ((depth, least, train), mine) = item
         per_class = {y: sum(counts.get((k, y), 0) for k in train) for y in (0.0, 1.0)}
-        weight = F.when(F.col("label") == 1, F.lit(sum(per_class.values()) / (2 * max(per_class[1.0], 1)))).otherwise(
-            F.lit(sum(per_class.values()) / (2 * max(per_class[0.0], 1))))
-        n_trees, depth, least = key
-        setting = {"n_trees": n_trees, "max_depth": depth, "min_samples_leaf": least, "min_samples_split": 2}
-        model = forest(setting, seed).fit(data.where(F.col("fold").isin(*train)).withColumn("weight", weight))
-        names = F.array_compact(F.array(*[F.when(F.col("fold").isin(*s.test), F.lit(s.name)) for s in mine]))
-        scored = model.transform(data.where(F.col("fold").isin(*{k for s in mine for k in s.test})))
-        out = f"{path}/fit={number}"
-        scored.select("label", vector_to_array("probability")[1].alias("score"), F.explode(names).alias("split"),
-                      F.lit(n_trees).alias("n_trees"), F.lit(depth).alias("depth"), F.lit(least).alias("least")
-                      ).write.parquet(out)
-        return out
+        balanced = {y: sum(per_class.values()) / (2 * max(n, 1)) for y, n in per_class.items()}
+        weight = F.when(F.col("label") == 1, F.lit(balanced[1.0])).otherwise(F.lit(balanced[0.0]))
+        rows = data.where(F.col("fold").isin(*train)).withColumn("weight", weight)
+        scored = data.where(F.col("fold").isin(*{k for _, s in mine for k in s.test})).select("label", "fold", "features")
+        setting = {"n_trees": part, "max_depth": depth, "min_samples_leaf": least, "min_samples_split": 2}
+        for p in range(max(n for n, _ in mine) // part):
+            scored = forest(setting, seed + p).fit(rows).transform(scored).withColumn(
+                f"part{p}", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
+
+        def mean(n_trees: int):
+            return sum((F.col(f"part{p}") for p in range(1, n_trees // part)), F.col("part0")) / (n_trees // part)
+
+        results = [F.when(F.col("fold").isin(*s.test), F.struct(F.lit(s.name).alias("split"), F.lit(n).alias("n_trees"), mean(n).alias("score")))
+                   for n, s in sorted(mine, key=lambda x: (x[0], x[1].name))]
+        scored.select("label", F.lit(depth).alias("depth"), F.lit(least).alias("least"),
+                      F.inline(F.array_compact(F.array(*results)))).write.parquet(f"{path}/fit={number}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(run, enumerate(sorted(splits.items(), key=lambda x: x[0]))))
+        list(pool.map(run, enumerate(sorted(wanted.items(), key=lambda x: x[0]))))
     scores = data.sparkSession.read.parquet(path)
     metrics = ranking_metrics(scores, "label", "score", ["n_trees", "depth", "least", "split"]).collect()
     return {((r["n_trees"], r["depth"], r["least"]), r["split"]): (r["auc"], r["average_precision"]) for r in metrics}

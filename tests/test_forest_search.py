@@ -31,14 +31,15 @@ def as_folds(spark, rows):
     return table.select("sample", "features", F.col("label").cast("double"), "fold").coalesce(1).sortWithinPartitions("sample")
 
 
-def test_every_distinct_setting_is_trained(spark, monkeypatch):
+def test_every_setting_is_scored_with_all_its_trees(spark, monkeypatch):
     trained = []
     fit = m.forest
-    monkeypatch.setattr(m, "forest", lambda setting, seed: trained.append(m.forest_key(setting)) or fit(setting, seed))
+    monkeypatch.setattr(m, "forest", lambda setting, seed: trained.append((m.forest_key(setting), seed)) or fit(setting, seed))
     settings = m.grid_settings(GRID)
     grid = pr.search_grid(as_folds(spark, planted_rows()), settings, run_path(spark, "test")).toPandas()
-    keys = {m.forest_key(s) for s in settings}
-    assert sorted(trained) == sorted(5 * list(keys)) and len(keys) == 12
+    # Six trees are two forests of three with different seeds, on each of five folds.
+    shapes = {m.forest_key(s)[1:] for s in settings}
+    assert sorted(trained) == sorted(5 * [((3, *shape), pr.FOREST_SEED + p) for shape in shapes for p in (0, 1)]) and len(shapes) == 6
     assert len(grid) == 16 and grid["best"].sum() == 1
     best = grid[grid["best"]].iloc[0]
     # Only deeper trees can follow the planted rule.
