@@ -74,14 +74,18 @@ def value_ranks(
         return value_ranks(df.withColumn("__g", F.lit(0)), ["__g"], value, sums, ranges).drop("__g")
     keys = list(keys)
     sums = dict(sums or {})
-    measures = ["n", *sums]
     base = df.where(F.col(value).isNotNull()).select(
         *keys, F.col(value).alias("__v"), *[c.alias(f"__s_{k}") for k, c in sums.items()]
     )
     per_value = base.groupBy(*keys, "__v").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(f"__s_{k}").alias(k) for k in sums]
     )
-    placed = _in_ranges(per_value, [*keys, "__v"], ranges)
+    return _ranked(_in_ranges(per_value, [*keys, "__v"], ranges), keys, value, list(sums))
+
+
+def _ranked(placed: DataFrame, keys: list[str], value: str, sums: list[str]) -> DataFrame:
+    """The output of ``value_ranks`` from one row per group and value ``__v``, placed in ranges ``__b``."""
+    measures = ["n", *sums]
     inside = Window.partitionBy(*keys, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
     within = placed.withColumns({f"__in_{m}": F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures})
     ranked = join_null_safe(within, _offsets(placed, keys, {m: F.sum(m) for m in measures}), [*keys, "__b"])
@@ -97,6 +101,51 @@ def value_ranks(
     )
 
 
+def value_layout(
+    df: DataFrame, keys: Sequence[str], value: str, levels: Sequence[str] = (), ranges: int | None = None
+) -> DataFrame:
+    """Values counted and stored in order once, for every rank statistic of the groups and of their levels.
+
+    One row per group, distinct non-null value and level (say, the arm of a
+    trial), with its number of rows ``n``. All levels of a value lie in one
+    range, so ``layout_ranks`` can rank within the groups, within each level,
+    or over a selection of the levels without sorting the values again.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, *levels, value).agg(F.count(F.lit(1)).alias("n"))
+    return _in_ranges(counted, [*keys, value], ranges)
+
+
+def layout_ranks(
+    layout: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """What ``value_ranks`` returns, read from a stored ``value_layout`` or from some levels of it.
+
+    ``keys`` are the layout's groups, or the groups and levels. An entry of
+    ``sums`` is a number per row, made from the levels.
+    """
+    keys, sums = list(keys), dict(sums or {})
+    # Partitioned for the counts of each value and for the running counts over its range at once.
+    per_value = layout.repartition(*keys, "__b").groupBy(*keys, "__b", F.col(value).alias("__v")).agg(
+        F.sum("n").alias("n"), *[F.sum(c * F.col("n")).alias(k) for k, c in sums.items()]
+    )
+    return _ranked(per_value, keys, value, list(sums))
+
+
+# Ranks of equal values are written out in blocks of this many, each a row of its own in the shuffle.
+TIE_BLOCK = 10_000
+
+
+def spread_ranks(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per ranked row, with its ``rank`` and the group size ``n``, from the output of ``value_ranks``."""
+    last = F.col("below") + F.col("n")
+    blocks = ranked.select(
+        *keys, value, F.col("group_n").alias("size"), last.alias("last"),
+        F.explode(F.sequence(F.col("below") + 1, last, F.lit(TIE_BLOCK).cast("long"))).alias("first"),
+    ).repartition(*keys, value, "first")
+    end = F.least(F.col("last"), F.col("first") + (TIE_BLOCK - 1))
+    return blocks.select(*keys, value, F.explode(F.sequence("first", end)).alias("rank"), F.col("size").alias("n"))
+
+
 def row_ranks(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cytolake.operators import describe
-from cytolake.operators.ranks import exact_quantiles, row_ranks, value_ranks
+from cytolake.operators import describe, inference
+from cytolake.operators import ranks as ranks_module
+from cytolake.operators.ranks import exact_quantiles, layout_ranks, row_ranks, spread_ranks, value_layout, value_ranks
 
 
 def _frame(spark, seed=7, n=3000):
@@ -85,3 +86,43 @@ def test_box_and_describe_match_pandas(spark):
         assert tuple(r)[1:] == pytest.approx(want)
         assert described[r["g"]]["count"] == len(v)
         assert described[r["g"]]["median"] == pytest.approx(med, abs=5e-4)
+
+
+def test_one_layout_serves_ranks_of_groups_levels_and_chosen_levels(spark):
+    df = _frame(spark, seed=9)
+    pdf = df.toPandas().dropna(subset=["v"])
+    for ranges in (1, 60):
+        layout = value_layout(df, ["g"], "v", ["flag"], ranges=ranges)
+        for keys, table, rows in (
+            (["g"], layout, pdf),
+            (["g", "flag"], layout, pdf),
+            (["g"], layout.where("flag"), pdf[pdf["flag"]]),
+        ):
+            got = layout_ranks(table, keys, "v", sums={"f": F.col("flag").cast("long")}).toPandas()
+            want = rows.groupby([*keys, "v"], dropna=False)["flag"].agg(["size", "sum"]).reset_index()
+            groups = want.groupby(keys, dropna=False)
+            want["below"], want["below_f"] = groups["size"].cumsum() - want["size"], groups["sum"].cumsum() - want["sum"]
+            columns = [*keys, "v", "n", "below", "f", "below_f"]
+            want = want.rename(columns={"size": "n", "sum": "f"})[columns].fillna("none").sort_values([*keys, "v"])
+            got = got[columns].fillna("none").sort_values([*keys, "v"])
+            assert got.values.tolist() == want.values.tolist()
+
+
+def test_spread_ranks_number_every_row_across_blocks_of_ties(spark, monkeypatch):
+    monkeypatch.setattr(ranks_module, "TIE_BLOCK", 7)
+    df = _frame(spark, seed=13)
+    got = spread_ranks(value_ranks(df, ["g"], "v"), ["g"], "v").toPandas()
+    want = row_ranks(df, ["g"], "v").toPandas()
+    order = [("none" if g is None else g, rank, v, n) for g, rank, v, n in got[["g", "rank", "v", "n"]].values.tolist()]
+    assert sorted(order) == sorted(
+        ("none" if g is None else g, rank, v, n) for g, rank, v, n in want[["g", "rank", "v", "n"]].values.tolist()
+    )
+
+
+def test_statistics_are_the_same_from_a_shared_layout(spark):
+    df = _frame(spark, seed=17).selectExpr("g", "v AS percentage", "if(flag, 'yes', 'no') AS response")
+    layout = value_layout(df, ["g"], "percentage", ["response"])
+    for run in (inference.shapiro_wilk, inference.levene, inference.mann_whitney):
+        alone = {r["g"]: r for r in run(df, ["g"]).collect()}
+        for r in run(df, ["g"], layout=layout).collect():
+            assert [x for x in r if isinstance(x, float)] == pytest.approx([x for x in alone[r["g"]] if isinstance(x, float)])
