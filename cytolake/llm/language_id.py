@@ -23,10 +23,12 @@ from cytolake.llm.words import find_words, mix, power_tables, slices
 UNDETERMINED = "und"
 # Labelled texts per language that a model learns from, about.
 SAMPLE_DOCS = 300
-# Longest piece, in bytes; longer vocabulary entries are left out.
-PIECE_BYTES = 8
-# Words are scored in stretches of at most this many bytes.
-STRETCH_BYTES = 24
+# Words of up to this many bytes are summed over all their segmentations, longer ones in stretches of this size.
+STRETCH_BYTES = 40
+# Stretches are scored together by width: shorter ones are padded, which doesn't change their own sums.
+WIDTHS = np.array([*range(1, 13), 16, 20, 26, 33, STRETCH_BYTES])
+# Chances are multiplied by this for every byte of a piece, so that products over a stretch stay in range.
+BYTE_SCALE = 2.0**16
 ROUNDS = 3
 CACHE_SLOTS = 1 << 18
 
@@ -42,33 +44,34 @@ class Pieces:
         with open(rank_file, "rb") as f:
             raw = {base64.b64decode(line.split()[0]).strip().lower() for line in f if line.strip()}
         single = {bytes([b]) for b in np.flatnonzero(LETTER)}
-        keep = sorted(single | {p for p in raw if 0 < len(p) <= PIECE_BYTES and LETTER[list(p)].all()})
-        _, down = power_tables(1)
+        keep = sorted(single | {p for p in raw if 0 < len(p) <= STRETCH_BYTES and LETTER[list(p)].all()})
         codes = np.array([self._hash(p) for p in keep], dtype=np.uint64)
         order = np.argsort(codes)
         self.codes = codes[order]
         self.count = len(keep)
+        size = np.array([len(p) for p in keep])
+        self.lengths = np.unique(size)
+        self.scale = np.append(BYTE_SCALE ** size[order], 1.0)
 
     @staticmethod
     def _hash(piece: bytes) -> np.uint64:
-        up, _ = power_tables(PIECE_BYTES + 1)
+        up, _ = power_tables(len(piece) + 1)
         values = np.frombuffer(piece, np.uint8).astype(np.uint64) + np.uint64(1)
         return mix(np.sum(values * up[: len(piece)], dtype=np.uint64)[None])[0]
 
-    def cuts(self, data: np.ndarray, start: np.ndarray, length: int) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length: the number of the piece from byte i to byte j of each, or -1."""
+    def cuts(self, data: np.ndarray, start: np.ndarray, length: int) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        """For the ``length`` bytes from each start: the number of the piece from byte i to byte j, or -1, by rising i."""
         up, down = power_tables(length + 1)
-        values = data[start[:, None] + np.arange(length)].astype(np.uint64) + np.uint64(1)
+        at = np.minimum(start[:, None] + np.arange(length), len(data) - 1)
+        values = data[at].astype(np.uint64) + np.uint64(1)
         sums = np.concatenate([np.zeros((len(start), 1), np.uint64), np.cumsum(values * up[:length], axis=1)], axis=1)
-        found = {}
         for i in range(length):
-            for j in range(i + 1, min(i + PIECE_BYTES, length) + 1):
+            for j in i + self.lengths[self.lengths <= length - i]:
                 code = mix((sums[:, j] - sums[:, i]) * down[i])
                 at = np.minimum(np.searchsorted(self.codes, code), self.count - 1)
                 at = np.where(self.codes[at] == code, at, -1)
                 if (at >= 0).any():
-                    found[i, j] = at
-        return found
+                    yield (i, int(j)), at
 
 
 def _stretches(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,12 +87,16 @@ def word_scores(pieces: Pieces, chance: np.ndarray, data, start, end) -> np.ndar
     """Log-probability of every word in every language; ``chance`` has a row per piece and a last row of zeros."""
     begin, length, word = _stretches(start, end)
     scores = np.zeros((len(start), chance.shape[1]))
-    for n in np.unique(length):
-        mine = np.flatnonzero(length == n)
-        forward = [np.ones((len(mine), chance.shape[1]))] + [0.0] * int(n)
-        for (i, j), piece in sorted(pieces.cuts(data, begin[mine], int(n)).items()):
-            forward[j] = forward[j] + forward[i] * chance[piece]
-        np.add.at(scores, word[mine], np.log(forward[int(n)]))
+    scaled = chance * pieces.scale[:, None]
+    width = WIDTHS[np.searchsorted(WIDTHS, length)]
+    for n in np.unique(width):
+        mine = np.flatnonzero(width == n)
+        forward = np.zeros((n + 1, len(mine), chance.shape[1]))
+        forward[0] = 1
+        for (i, j), piece in pieces.cuts(data, begin[mine], int(n)):
+            forward[j] += forward[i] * scaled[piece]
+        ends = forward[length[mine], np.arange(len(mine))]
+        np.add.at(scores, word[mine], np.log(ends) - length[mine, None] * np.log(BYTE_SCALE))
     return scores
 
 
@@ -102,20 +109,21 @@ def learn_pieces(pieces: Pieces, texts: list[str]) -> np.ndarray:
         begin, length, word = _stretches(words.start[at], words.end[at])
         for n in np.unique(length):
             mine = length == n
-            blocks.append((int(n), pieces.cuts(words.data, begin[mine], int(n)), count[word[mine]]))
+            blocks.append((int(n), dict(pieces.cuts(words.data, begin[mine], int(n))), count[word[mine]]))
     chance = np.full(pieces.count + 1, 1 / pieces.count)
     chance[-1] = 0
     for _ in range(ROUNDS):
         owned = np.full(pieces.count, 0.01)
+        scaled = chance * pieces.scale
         for n, cuts, count in blocks:
             forward = [np.ones(len(count))] + [np.zeros(len(count)) for _ in range(n)]
             backward = [np.zeros(len(count)) for _ in range(n)] + [np.ones(len(count))]
             for (i, j), piece in sorted(cuts.items()):
-                forward[j] = forward[j] + forward[i] * chance[piece]
+                forward[j] = forward[j] + forward[i] * scaled[piece]
             for (i, j), piece in sorted(cuts.items(), reverse=True):
-                backward[i] = backward[i] + backward[j] * chance[piece]
+                backward[i] = backward[i] + backward[j] * scaled[piece]
             for (i, j), piece in cuts.items():
-                share = forward[i] * chance[piece] * backward[j] * count / forward[n]
+                share = forward[i] * scaled[piece] * backward[j] * count / forward[n]
                 owned += np.bincount(piece[piece >= 0], share[piece >= 0], minlength=pieces.count)
         chance[:-1] = owned / owned.sum()
     return chance[:-1]

@@ -1,11 +1,13 @@
 """Text operators against brute force, on small rows made up for these tests."""
 
+import base64
 import collections
 import hashlib
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cytolake.llm import bpe, decontaminate, exact_dedup, language_id, license_scan, ngram_join
@@ -190,3 +192,25 @@ def test_language_on_held_out_documents(spark, sf01, docs):
         i for i, t in enumerate(TEXTS) if not any(c.isalpha() for c in t or "")
     }
     assert {r.lang_pred for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
+
+
+def test_word_scores_sum_over_all_segmentations(tmp_path):
+    # A made-up vocabulary with one piece longer than eight bytes; single letters are always pieces.
+    vocabulary = ["ab", "abc", "bc", "ca", "abcabcabcabc"]
+    path = tmp_path / "pieces.tiktoken"
+    path.write_text("".join(f"{base64.b64encode(p.encode()).decode()} {i}\n" for i, p in enumerate(vocabulary)))
+    pieces = language_id.Pieces(str(path))
+    chance = np.append(np.random.default_rng(3).dirichlet(np.ones(pieces.count)), 0.0)[:, None]
+    number = {p: int(np.flatnonzero(pieces.codes == pieces._hash(p.encode()))[0]) for p in [*vocabulary, *"abcx"]}
+
+    def total(word: str) -> float:
+        return 1.0 if not word else sum(chance[k, 0] * total(word[len(p):]) for p, k in number.items() if word.startswith(p))
+
+    words = ["a", "abc", "xabcab", "abcabcabcabc", "abcabcabcabcax", "cabcabcabcabcab"]
+    ends = np.cumsum([len(w) for w in words])
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    got = language_id.word_scores(pieces, chance, data, ends - [len(w) for w in words], ends)
+    assert np.exp(got[:, 0]) == pytest.approx([total(w) for w in words])
+    # Forty rare bytes and many more stay finite.
+    long = np.frombuffer(b"\xff" * 5000, np.uint8)
+    assert np.isfinite(language_id.word_scores(pieces, np.append(np.full(pieces.count, 1e-12), 0)[:, None], long, np.array([0]), np.array([5000]))).all()
