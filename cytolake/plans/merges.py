@@ -9,19 +9,20 @@ from cytolake.operators import merge as mg
 from cytolake.operators.normalize import normalize_samples
 from cytolake.plans.common import CURRENT_ROWS_SQL, current, panel_results, sheets, subject_updates
 from cytolake.sources.files import write_table
-from cytolake.streaming.upsert import store_path, upsert
+from cytolake.streaming.parts import merge_rows, merged_rows
+from cytolake.streaming.upsert import store_path
 from cytolake.study import BASELINE_DAY, MELANOMA, MIRACLIB, PBMC
 
 
 def merge_subject_changes(spark: SparkSession, sheets_df: DataFrame, updates: DataFrame, state_path: str,
                           out_path: str) -> DataFrame:
-    """Upsert the feed into the change state, then write and return the current subjects table.
+    """Merge the feed into the change state, then write and return the current subjects table.
 
     Changes are keyed by subject; the state keeps each subject's highest
     change, so re-applying the same feed is a no-op.
     """
-    upsert(spark, mg.change_rows(updates), state_path, ["subject"], mg.reduce_changes)
-    state = mg.reduce_changes(spark.read.schema(mg.CHANGE_STATE_SCHEMA + ", bucket int").parquet(state_path))
+    merge_rows(spark, mg.change_rows(updates), state_path, mg.reduce_changes)
+    state = merged_rows(spark, state_path, mg.CHANGE_STATE_SCHEMA, mg.reduce_changes)
     view = mg.subjects_view(mg.sheet_subjects(sheets_df), state)
     write_table(view, out_path)
     return spark.read.parquet(out_path)
@@ -31,7 +32,7 @@ def subject_change_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's current record after applying inserts, updates and consent withdrawals."""
     return merge_subject_changes(
         spark, sheets(spark, folder), subject_updates(spark, folder),
-        store_path(spark, folder, "subject_change_state"), store_path(spark, folder, "subjects"),
+        store_path(spark, folder, "subject_changes"), store_path(spark, folder, "subjects"),
     )
 
 
@@ -68,9 +69,9 @@ WHERE c.change_kind IS DISTINCT FROM 'delete'
 
 def merge_panel_results(spark: SparkSession, current_rows: DataFrame, results: DataFrame, state_path: str,
                         out_path: str) -> DataFrame:
-    """Upsert panel results into the panel state, then write and return the merged cell_counts table."""
-    upsert(spark, mg.panel_rows(results), state_path, ["sample", "population"], mg.reduce_panel)
-    state = mg.reduce_panel(spark.read.schema(mg.PANEL_STATE_SCHEMA + ", bucket int").parquet(state_path))
+    """Merge panel results into the panel state, then write and return the merged cell_counts table."""
+    merge_rows(spark, mg.panel_rows(results), state_path, mg.reduce_panel)
+    state = merged_rows(spark, state_path, mg.PANEL_STATE_SCHEMA, mg.reduce_panel)
     view = mg.cell_counts_view(current_rows, state)
     write_table(view, out_path)
     return spark.read.parquet(out_path)
@@ -80,7 +81,7 @@ def panel_results_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cell_counts with panel results merged in: new populations added, re-measures replacing counts."""
     return merge_panel_results(
         spark, current(spark, folder), panel_results(spark, folder),
-        store_path(spark, folder, "panel_state"), store_path(spark, folder, "cell_counts"),
+        store_path(spark, folder, "panel_results"), store_path(spark, folder, "cell_counts"),
     )
 
 

@@ -3,51 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytolake.operators import merge as mg
 from cytolake.plans.common import current, sheets
 from cytolake.sources.files import write_table
 from cytolake.sources.sheets import COUNT_SHEET_SCHEMA, PANEL_RESULT_SCHEMA, SUBJECT_UPDATE_SCHEMA
 from cytolake.streaming import jobs as sj
-from cytolake.streaming.upsert import read_published, store_path
+from cytolake.streaming.parts import merged_rows
+from cytolake.streaming.upsert import store_path
 
-LONG_COUNTS_SCHEMA = "sample_id string, population string, cell_count bigint, exported_at timestamp, sheet_file string, bucket int"
-FREQUENCY_SCHEMA = "sample string, total_count bigint, population string, count bigint, percentage double, bucket int"
+DELIVERY_SCHEMA = "exported_at timestamp, sheet_file string, row_hash string"
+LONG_COUNTS_SCHEMA = f"sample string, population string, cell_count bigint, {DELIVERY_SCHEMA}"
+FREQUENCY_SCHEMA = f"sample string, total_count bigint, population string, count bigint, percentage double, {DELIVERY_SCHEMA}"
 
 
 def sheet_stream_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream sheets into the stored long cell_counts table, each sample keeping its latest delivery."""
-    state, out = store_path(spark, folder, "stream/sheet_state"), store_path(spark, folder, "stream/cell_counts")
+    out = store_path(spark, folder, "streams/cell_counts")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
-    sj.ingest_sheets(spark, stream, state, out, sj.long_counts_view, store_path(spark, folder, "stream/_checkpoints/sheets"))
-    return read_published(spark, out, LONG_COUNTS_SCHEMA)
+    sj.ingest(spark, stream, out, sj.delivered_counts, sj.sheet_candidates_reduce, store_path(spark, folder, "streams/_checkpoints/sheets"))
+    rows = sj.untied(merged_rows(spark, out, LONG_COUNTS_SCHEMA, sj.sheet_candidates_reduce))
+    return rows.select(F.col("sample").alias("sample_id"), "population", "cell_count", "exported_at", "sheet_file")
 
 
 def streaming_frequency_refresh(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream sheets into the stored frequency table, replacing a sample's rows when a correction arrives."""
-    state, out = store_path(spark, folder, "stream/frequency_state"), store_path(spark, folder, "stream/frequencies")
+    out = store_path(spark, folder, "streams/frequencies")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
-    sj.ingest_sheets(spark, stream, state, out, sj.frequency_view, store_path(spark, folder, "stream/_checkpoints/frequencies"))
-    return read_published(spark, out, FREQUENCY_SCHEMA)
+    sj.ingest(spark, stream, out, sj.delivered_frequencies, sj.sheet_candidates_reduce,
+              store_path(spark, folder, "streams/_checkpoints/frequencies"))
+    return sj.untied(merged_rows(spark, out, FREQUENCY_SCHEMA, sj.sheet_candidates_reduce)).drop(*sj.DELIVERY)
 
 
 def subject_change_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the subject change feed into the stored subjects table and return it."""
-    state = store_path(spark, folder, "stream/subject_change_state")
+    state = store_path(spark, folder, "streams/subject_changes")
     stream = sj.file_stream(spark, folder, "subject_updates", SUBJECT_UPDATE_SCHEMA, files_per_batch)
-    sj.ingest_subject_changes(spark, stream, state, store_path(spark, folder, "stream/_checkpoints/subject_changes"))
-    changes = mg.reduce_changes(sj.stored_or_empty(spark, state, mg.CHANGE_STATE_SCHEMA + ", bucket int"))
-    out = store_path(spark, folder, "stream/subjects")
+    sj.ingest(spark, stream, state, mg.change_rows, mg.reduce_changes, store_path(spark, folder, "streams/_checkpoints/subject_changes"))
+    changes = merged_rows(spark, state, mg.CHANGE_STATE_SCHEMA, mg.reduce_changes)
+    out = store_path(spark, folder, "streams/subjects")
     write_table(mg.subjects_view(mg.sheet_subjects(sheets(spark, folder)), changes), out)
     return spark.read.parquet(out)
 
 
 def panel_results_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream panel results into the stored cell_counts table and return it."""
-    state = store_path(spark, folder, "stream/panel_state")
+    state = store_path(spark, folder, "streams/panel_results")
     stream = sj.file_stream(spark, folder, "panel_results", PANEL_RESULT_SCHEMA, files_per_batch)
-    sj.ingest_panel_results(spark, stream, state, store_path(spark, folder, "stream/_checkpoints/panels"))
-    panel = mg.reduce_panel(sj.stored_or_empty(spark, state, mg.PANEL_STATE_SCHEMA + ", bucket int"))
-    out = store_path(spark, folder, "stream/merged_cell_counts")
+    sj.ingest(spark, stream, state, mg.panel_rows, mg.reduce_panel, store_path(spark, folder, "streams/_checkpoints/panels"))
+    panel = merged_rows(spark, state, mg.PANEL_STATE_SCHEMA, mg.reduce_panel)
+    out = store_path(spark, folder, "streams/merged_cell_counts")
     write_table(mg.cell_counts_view(current(spark, folder), panel), out)
     return spark.read.parquet(out)

@@ -2,11 +2,10 @@
 
 Each stream reads its table, stored as single files or as folders of part
 files, with the declared schema, and merges every micro-batch into a stored
-state table with ``foreachBatch`` and the bucketed upsert. The stream's
-checkpoint records which files were read, so a stopped stream resumes where
-it left off; a micro-batch replayed after a failure is merged again without
-effect, because every merge is idempotent. Published tables are rewritten
-only in the buckets a batch touched.
+table with ``foreachBatch``, at a cost that follows the batch and not the
+table. The stream's checkpoint records which files were read, so a stopped
+stream resumes where it left off; a micro-batch replayed after a failure is
+merged again without effect, because every merge is idempotent.
 """
 
 from __future__ import annotations
@@ -14,13 +13,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cytolake.operators import merge as mg
 from cytolake.operators.frequency import relative_frequency
-from cytolake.streaming.upsert import BUCKETS, publish, read_stored, tied_latest, upsert
+from cytolake.streaming.parts import merge_rows
+from cytolake.streaming.upsert import tied_latest
 from cytolake.study import POPULATIONS
 
 SHEET_ORDER = ("exported_at", "sheet_file")
@@ -55,44 +54,37 @@ def winners(state: DataFrame) -> DataFrame:
     return one.select("sample", *[F.col(f"__r.{c}").alias(c) for c in state.columns if c != "sample"])
 
 
-def long_counts_view(state: DataFrame) -> DataFrame:
-    w = winners(state)
-    long = w.select(F.col("sample").alias("sample_id"), "exported_at", "sheet_file", "bucket", *POPULATIONS).unpivot(
-        ["sample_id", "exported_at", "sheet_file", "bucket"], list(POPULATIONS), "population", "cell_count"
-    )
-    return long.select("sample_id", "population", "cell_count", "exported_at", "sheet_file", "bucket")
-
-
 def frequency_view(state: DataFrame) -> DataFrame:
     return relative_frequency(winners(state), keep=["bucket"])
 
 
-def ingest_sheets(spark: SparkSession, stream: DataFrame, state_path: str, out_path: str,
-                  view: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
-    """Merge streamed sheet rows into the candidate state and publish ``view`` for the touched buckets."""
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.where(F.col("sample").isNotNull())
-        touched = upsert(spark, rows, state_path, ["sample"], sheet_candidates_reduce, BUCKETS)
-        publish(spark, state_path, out_path, view, touched)
+# What a stored row of a streamed sheet table carries besides its values: the delivery it is from.
+DELIVERY = ("exported_at", "sheet_file", "row_hash")
 
-    run_to_end(stream, on_batch, checkpoint)
 
+def delivered_rows(sheets: DataFrame) -> DataFrame:
+    """Sheet rows that have a sample, with a hash of the whole row that tells different rows of one delivery apart."""
+    return sheets.where(F.col("sample").isNotNull()).withColumn("row_hash", F.sha2(F.to_json(F.struct("*")), 256))
 
-def ingest_subject_changes(spark: SparkSession, stream: DataFrame, state_path: str, checkpoint: str) -> None:
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, mg.change_rows(batch), state_path, ["subject"], mg.reduce_changes, BUCKETS)
 
-    run_to_end(stream, on_batch, checkpoint)
+def delivered_counts(sheets: DataFrame) -> DataFrame:
+    """Long counts of sheet rows, each with its delivery."""
+    return delivered_rows(sheets).unpivot(["sample", *DELIVERY], list(POPULATIONS), "population", "cell_count")
 
 
-def ingest_panel_results(spark: SparkSession, stream: DataFrame, state_path: str, checkpoint: str) -> None:
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, mg.panel_rows(batch), state_path, ["sample", "population"], mg.reduce_panel, BUCKETS)
+def delivered_frequencies(sheets: DataFrame) -> DataFrame:
+    """Long relative frequencies of sheet rows, each with its delivery."""
+    return relative_frequency(delivered_rows(sheets), keep=DELIVERY)
 
-    run_to_end(stream, on_batch, checkpoint)
 
+def untied(rows: DataFrame) -> DataFrame:
+    """Rows of the samples whose latest delivery gives only one row for them."""
+    by_sample = Window.partitionBy("sample")
+    one = F.min("row_hash").over(by_sample) == F.max("row_hash").over(by_sample)
+    return rows.withColumn("__one", one).where("__one").drop("__one")
 
-def stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    stored = read_stored(spark, path, schema)
-    return stored if stored is not None else spark.createDataFrame([], schema)
 
+def ingest(spark: SparkSession, stream: DataFrame, path: str, rows: Callable[[DataFrame], DataFrame],
+           reduce: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+    """Merge ``rows`` of every micro-batch into the table stored at ``path``."""
+    run_to_end(stream, lambda batch, _id: merge_rows(spark, rows(batch), path, reduce), checkpoint)

@@ -98,10 +98,3 @@ def rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: li
     marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
     out = rows.unionByName(marks, allowMissingColumns=True)
     replace_partitions(out.hint("rebalance", F.col("bucket")), path, ["bucket"])
-
-
-def publish(spark: SparkSession, state_path: str, out_path: str, view: Callable[[DataFrame], DataFrame],
-            touched: list[int]) -> None:
-    """Rewrite the buckets ``touched`` of a published table derived bucket-wise from the state."""
-    if touched:
-        rewrite_buckets(spark, view(spark.read.parquet(state_path).where(F.col("bucket").isin(touched))), out_path, touched)
