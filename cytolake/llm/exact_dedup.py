@@ -128,18 +128,31 @@ def merge_batch(snapshot: DataFrame, batch: DataFrame, buckets: int) -> DataFram
     return met.unionByName(apart.join(met, "text_sha256", "left_anti"))
 
 
-def same_bytes(docs: DataFrame, digests: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pass the groups on after comparing the texts of each byte by byte; a digest shared by different texts stops the job.
+def join_spread(digests: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """Give each document the row of its group; documents outside ``groups`` are left out.
+
+    ``total`` is the number of documents. A group with over a thousandth of them
+    would fill one task. There are fewer than a thousand such groups, so these are
+    broadcast, and their documents stay where they are.
+    """
+    large = F.broadcast(groups.where(F.col("group_size") * 1000 > total))
+    others = digests.join(large.select("text_sha256"), "text_sha256", "left_anti")
+    return digests.join(large, "text_sha256").unionByName(others.join(groups, "text_sha256"))
+
+
+def compare_bytes(docs: DataFrame, members: DataFrame) -> None:
+    """Compare the texts of each group byte by byte; a digest shared by different texts stops the job.
 
     Smallest and largest text of a group are found before rows meet, so no
     task holds a group.
     """
-    members = digests.join(groups.select("text_sha256"), "text_sha256")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    checked = texts.join(members, "doc_id").groupBy("text_sha256").agg((F.min("text") == F.max("text")).alias("equal"))
-    stop = F.raise_error(F.concat(F.lit("different texts share the digest "), "text_sha256"))
-    kept = checked.where(F.when(F.col("equal"), F.lit(True)).otherwise(stop.cast("boolean")))
-    return groups.join(kept.select("text_sha256"), "text_sha256")
+    ends = texts.join(members.select("doc_id", "text_sha256"), "doc_id").groupBy("text_sha256").agg(
+        (F.min("text") == F.max("text")).alias("equal")
+    )
+    apart = ends.where("not equal").first()
+    if apart:
+        raise ValueError(f"different texts share the digest {apart['text_sha256']}")
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
@@ -153,10 +166,12 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     """
     digests = reliable_checkpoint(digest_table(docs))
     in_batch = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    buckets = digests.count() // (2 * BUCKET_KEYS) + 1
+    total = digests.count()
+    buckets = total // (2 * BUCKET_KEYS) + 1
     groups = merge_batch(_groups(digests.where(~in_batch)), _groups(digests.where(in_batch)), buckets)
-    groups = same_bytes(docs, digests, groups)
-    return digests.join(groups, "text_sha256", "left").select(
+    members = reliable_checkpoint(join_spread(digests, reliable_checkpoint(groups), total))
+    compare_bytes(docs, members)
+    return digests.join(members.drop("text_sha256"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -214,3 +214,13 @@ def test_word_scores_sum_over_all_segmentations(tmp_path):
     # Forty rare bytes and many more stay finite.
     long = np.frombuffer(b"\xff" * 5000, np.uint8)
     assert np.isfinite(language_id.word_scores(pieces, np.append(np.full(pieces.count, 1e-12), 0)[:, None], long, np.array([0]), np.array([5000]))).all()
+
+
+def test_large_groups_of_copies_are_spread_and_checked(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'same' WHEN id < 8 THEN 'few' ELSE string(id) END AS text")
+    got = {r["doc_id"]: r for r in exact_dedup.deduplicate(docs).collect()}
+    assert len(got) == 3000 and sum(r["kept"] for r in got.values()) == 3000 - 999 - 4
+    assert (got[0]["keep_id"], got[0]["group_size"]) == (2997, 1000) and (got[1]["keep_id"], got[1]["group_size"]) == (7, 5)
+    members = spark.createDataFrame([(1, "x"), (2, "x")], "doc_id long, text_sha256 string")
+    with pytest.raises(ValueError, match="share the digest x"):
+        exact_dedup.compare_bytes(docs.where("doc_id < 9").withColumn("text", docs["doc_id"].cast("string")), members)
