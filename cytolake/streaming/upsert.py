@@ -1,4 +1,4 @@
-"""Merges into stored Parquet tables that survive stops and replays.
+"""Bucketed tables of which a change rewrites only the buckets that it touches, and the row states behind them.
 
 The state of a merge is a table partitioned by ``bucket = pmod(xxhash64(key),
 buckets)``. A batch only appends the winning rows that the state lacks, and
