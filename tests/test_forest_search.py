@@ -110,3 +110,21 @@ def test_only_unassessed_subjects_are_scored(spark):
     assert set(found) == {"s1", "s5"} and scored.columns == ["sample", "subject", "logistic_probability", "forest_probability"]
     assert found["s1"]["forest_probability"] is None and 0 <= found["s5"]["forest_probability"] <= 1
     assert 0 < found["s1"]["logistic_probability"] < 1
+
+
+def test_forests_grown_together_equal_forests_grown_alone(spark):
+    data = as_folds(spark, planted_rows()).checkpoint()
+    settings = m.grid_settings({**GRID, "max_depth": (2, 4)})
+
+    def run(some, name):
+        spark.sparkContext.setJobGroup(name, name)
+        scores = m.search_forests(data, some, 5, run_path(spark, "test"))
+        return scores, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    together, jobs = run(settings, "together")
+    for i in (0, len(settings) - 1):
+        alone, few_jobs = run([settings[i]], f"alone {i}")
+        # With six trees in two parts of three: the same parts as in the search.
+        if settings[i]["n_trees"] == 3:
+            assert alone[0] == pytest.approx(together[i])
+    assert jobs <= few_jobs + 5
