@@ -6,43 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.plans.common import FREQUENCY_ROWS_SQL, sheets
-from cytolake.session import reliable_checkpoint, run_path
-from cytolake.streaming.jobs import frequency_view, sheet_candidates_reduce
-from cytolake.streaming.upsert import read_published, read_stored, rewrite_buckets, upsert
+from cytolake.plans.streams import FREQUENCY_SCHEMA
+from cytolake.session import run_path
+from cytolake.streaming.jobs import DELIVERY, reduce_long
+from cytolake.streaming.jobs import delivered_frequencies as frequency_view
+from cytolake.streaming.parts import merge_rows, merged_rows
 
-FREQUENCY_SCHEMA = "sample string, total_count bigint, population string, count bigint, percentage double, bucket int"
 # The delivery that the update reports by default holds everything exported from here on.
 DELIVERY_START = "2026-07-01T00:00:00Z"
 
 
 def stored_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """The stored frequency table: sample, total_count, population, count, percentage."""
-    return read_published(spark, f"{root}/frequencies", FREQUENCY_SCHEMA)
+    return settled(merged_rows(spark, f"{root}/frequencies", FREQUENCY_SCHEMA, reduce_long))
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Frequencies of the samples whose latest delivery gives only one row for them."""
+    return rows.where("NOT tied").drop(*DELIVERY)
 
 
 def update_frequencies(spark: SparkSession, delivered: DataFrame, root: str) -> DataFrame:
     """Apply delivered sheet rows to the frequency table under ``root`` and report the rows that differ afterwards.
 
-    Only the delivery's own samples are resolved and computed anew, from the
-    latest rows kept for each sample. Their buckets are rewritten with all other
-    rows copied as they are. Applying a delivery again changes nothing.
+    Only the delivery's own samples are resolved and computed. They are stored
+    beside the older rows, each with its delivery, and the latest one counts.
+    Applying a delivery again changes nothing.
     """
-    rows = reliable_checkpoint(delivered.where("sample IS NOT NULL"))
-    samples = rows.select("sample").distinct()
-    before = reliable_checkpoint(stored_frequencies(spark, root).join(samples, "sample", "left_semi"))
-    touched = upsert(spark, rows, f"{root}/latest_rows", ["sample"], sheet_candidates_reduce)
-    if not touched:
-        return frequency_changes(before, before)
-    latest = spark.read.parquet(f"{root}/latest_rows").where(F.col("bucket").isin(touched))
-    fresh = reliable_checkpoint(frequency_view(latest.join(samples, "sample", "left_semi")))
-    stored = read_stored(spark, f"{root}/frequencies", FREQUENCY_SCHEMA)
-    table = fresh
-    if stored is not None:
-        kept = stored.where(F.col("bucket").isin(touched) & F.col("sample").isNotNull())
-        # Stored before the buckets that it is read from are replaced.
-        table = reliable_checkpoint(kept.join(samples, "sample", "left_anti").unionByName(fresh))
-    rewrite_buckets(spark, table, f"{root}/frequencies", touched)
-    return frequency_changes(before, fresh.drop("bucket"))
+    path = f"{root}/frequencies"
+    before = merged_rows(spark, path, FREQUENCY_SCHEMA, reduce_long)
+    fresh = merge_rows(spark, delivered.where("sample IS NOT NULL"), path, reduce_long, first=frequency_view)
+    old = before.join(fresh.select("sample", "population"), ["sample", "population"], "left_semi")
+    return frequency_changes(settled(old), settled(reduce_long(old.unionByName(fresh))))
 
 
 def frequency_changes(before: DataFrame, after: DataFrame) -> DataFrame:

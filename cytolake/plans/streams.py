@@ -13,27 +13,27 @@ from cytolake.streaming import jobs as sj
 from cytolake.streaming.parts import merged_rows
 from cytolake.streaming.upsert import store_path
 
-DELIVERY_SCHEMA = "exported_at timestamp, sheet_file string, row_hash string"
+DELIVERY_SCHEMA = "exported_at timestamp, sheet_file string, row_hash bigint, tied boolean"
 LONG_COUNTS_SCHEMA = f"sample string, population string, cell_count bigint, {DELIVERY_SCHEMA}"
 FREQUENCY_SCHEMA = f"sample string, total_count bigint, population string, count bigint, percentage double, {DELIVERY_SCHEMA}"
 
 
 def sheet_stream_ingest(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream sheets into the stored long cell_counts table, each sample keeping its latest delivery."""
-    out = store_path(spark, folder, "streams/cell_counts")
+    out = store_path(spark, folder, "sheet_streams/cell_counts")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
-    sj.ingest(spark, stream, out, sj.delivered_counts, sj.sheet_candidates_reduce, store_path(spark, folder, "streams/_checkpoints/sheets"))
-    rows = sj.untied(merged_rows(spark, out, LONG_COUNTS_SCHEMA, sj.sheet_candidates_reduce))
+    sj.ingest(spark, stream, out, sj.delivered_counts, sj.reduce_long, store_path(spark, folder, "sheet_streams/_checkpoints/sheets"), reduced=True)
+    rows = merged_rows(spark, out, LONG_COUNTS_SCHEMA, sj.reduce_long).where("NOT tied")
     return rows.select(F.col("sample").alias("sample_id"), "population", "cell_count", "exported_at", "sheet_file")
 
 
 def streaming_frequency_refresh(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream sheets into the stored frequency table, replacing a sample's rows when a correction arrives."""
-    out = store_path(spark, folder, "streams/frequencies")
+    out = store_path(spark, folder, "sheet_streams/frequencies")
     stream = sj.file_stream(spark, folder, "count_sheets", COUNT_SHEET_SCHEMA, files_per_batch)
-    sj.ingest(spark, stream, out, sj.delivered_frequencies, sj.sheet_candidates_reduce,
-              store_path(spark, folder, "streams/_checkpoints/frequencies"))
-    return sj.untied(merged_rows(spark, out, FREQUENCY_SCHEMA, sj.sheet_candidates_reduce)).drop(*sj.DELIVERY)
+    sj.ingest(spark, stream, out, sj.delivered_frequencies, sj.reduce_long,
+              store_path(spark, folder, "sheet_streams/_checkpoints/frequencies"), reduced=True)
+    return merged_rows(spark, out, FREQUENCY_SCHEMA, sj.reduce_long).where("NOT tied").drop(*sj.DELIVERY)
 
 
 def subject_change_stream_merge(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

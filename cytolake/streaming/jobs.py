@@ -11,15 +11,14 @@ merged again without effect, because every merge is idempotent.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cytolake.operators.frequency import relative_frequency
 from cytolake.streaming.parts import merge_rows
-from cytolake.streaming.upsert import tied_latest
 from cytolake.study import POPULATIONS
 
 SHEET_ORDER = ("exported_at", "sheet_file")
@@ -41,50 +40,50 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
         raise RuntimeError(str(query.exception()))
 
 
-def sheet_candidates_reduce(df: DataFrame) -> DataFrame:
-    """Per sample, every distinct row tied at the latest key."""
-    return tied_latest(["sample"], SHEET_ORDER)(df)
+def latest_delivery(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reduce: one row per ``key`` from its latest delivery, marked as ``tied`` if that gives different rows for it."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*key, *DELIVERY)]
+        top = F.max(F.struct(*DELIVERY, *values)).alias("__top")
+        # The same order with the hashes reversed: the latest delivery's smallest hash.
+        low = F.max(F.struct(*SHEET_ORDER, F.bitwise_not("row_hash").alias("row_hash"))).alias("__low")
+        one = rows.groupBy(*key).agg(top, low)
+        tied = F.col("__top.tied") | (F.col("__top.row_hash") != F.bitwise_not("__low.row_hash"))
+        return one.select(*[tied.alias(c) if c == "tied" else F.col(c if c in key else f"__top.{c}") for c in rows.columns])
+    return reduce
 
 
-def winners(state: DataFrame) -> DataFrame:
-    """Samples whose latest key is held by exactly one distinct row, with that row (``bucket`` kept)."""
-    state = sheet_candidates_reduce(state)
-    counted = state.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"), F.max(F.struct(*[c for c in state.columns if c != "sample"])).alias("__r"))
-    one = counted.where(F.col("__n") == 1)
-    return one.select("sample", *[F.col(f"__r.{c}").alias(c) for c in state.columns if c != "sample"])
+# What a stored row of a sheet table carries besides its values: the delivery it is from, and whether that settles the sample.
+DELIVERY = (*SHEET_ORDER, "row_hash", "tied")
+# All rows of a sample come from one delivery, so each of its populations is reduced alike.
+reduce_long = latest_delivery(["sample", "population"])
 
 
-def frequency_view(state: DataFrame) -> DataFrame:
-    return relative_frequency(winners(state), keep=["bucket"])
-
-
-# What a stored row of a streamed sheet table carries besides its values: the delivery it is from.
-DELIVERY = ("exported_at", "sheet_file", "row_hash")
-
-
-def delivered_rows(sheets: DataFrame) -> DataFrame:
-    """Sheet rows that have a sample, with a hash of the whole row that tells different rows of one delivery apart."""
-    return sheets.where(F.col("sample").isNotNull()).withColumn("row_hash", F.sha2(F.to_json(F.struct("*")), 256))
+def latest_sheets(sheets: DataFrame) -> DataFrame:
+    """One row per sample from its latest delivery, reduced before it becomes one row per population."""
+    # The hash passes over nulls, so it also takes in where they stand.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in sheets.columns])
+    rows = sheets.where(F.col("sample").isNotNull()).withColumns({"row_hash": F.xxhash64(*sheets.columns, nulls), "tied": F.lit(False)})
+    return latest_delivery(["sample"])(rows.select("sample", *POPULATIONS, *DELIVERY))
 
 
 def delivered_counts(sheets: DataFrame) -> DataFrame:
-    """Long counts of sheet rows, each with its delivery."""
-    return delivered_rows(sheets).unpivot(["sample", *DELIVERY], list(POPULATIONS), "population", "cell_count")
+    """Long counts of the latest sheet rows, each with its delivery."""
+    return latest_sheets(sheets).unpivot(["sample", *DELIVERY], list(POPULATIONS), "population", "cell_count")
 
 
 def delivered_frequencies(sheets: DataFrame) -> DataFrame:
-    """Long relative frequencies of sheet rows, each with its delivery."""
-    return relative_frequency(delivered_rows(sheets), keep=DELIVERY)
-
-
-def untied(rows: DataFrame) -> DataFrame:
-    """Rows of the samples whose latest delivery gives only one row for them."""
-    by_sample = Window.partitionBy("sample")
-    one = F.min("row_hash").over(by_sample) == F.max("row_hash").over(by_sample)
-    return rows.withColumn("__one", one).where("__one").drop("__one")
+    """Long relative frequencies of the latest sheet rows, each with its delivery."""
+    return relative_frequency(latest_sheets(sheets), keep=DELIVERY)
 
 
 def ingest(spark: SparkSession, stream: DataFrame, path: str, rows: Callable[[DataFrame], DataFrame],
-           reduce: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
-    """Merge ``rows`` of every micro-batch into the table stored at ``path``."""
-    run_to_end(stream, lambda batch, _id: merge_rows(spark, rows(batch), path, reduce), checkpoint)
+           reduce: Callable[[DataFrame], DataFrame], checkpoint: str, reduced: bool = False) -> None:
+    """Merge ``rows`` of every micro-batch into the table stored at ``path``; ``reduced`` if they need no reducing first."""
+    def merge(batch: DataFrame, _id: int) -> None:
+        if reduced:
+            merge_rows(spark, batch, path, reduce, first=rows)
+        else:
+            merge_rows(spark, rows(batch), path, reduce)
+
+    run_to_end(stream, merge, checkpoint)

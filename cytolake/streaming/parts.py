@@ -48,19 +48,23 @@ def _read(spark: SparkSession, path: str, parts: list[tuple[int, int]]) -> DataF
 
 def _write(spark: SparkSession, rows: DataFrame, path: str, first: int, last: int) -> None:
     aside = f"{path}/_{uuid.uuid4().hex}"
-    rows.hint("rebalance").write.parquet(aside)
+    rows.write.parquet(aside)
     source, fs = _file_system(spark, aside)
     target, _ = _file_system(spark, f"{path}/{first}-{last}")
     if fs.exists(target) or not fs.rename(source, target):
         raise RuntimeError(f"part {first}-{last} of {path} could not be stored; does another job write this table?")
 
 
-def merge_rows(spark: SparkSession, rows: DataFrame, path: str, reduce: Reduce) -> None:
-    """Merge ``rows`` into the table at ``path``, at a cost that follows their own number."""
+def merge_rows(spark: SparkSession, rows: DataFrame, path: str, reduce: Reduce, first: Reduce | None = None) -> DataFrame:
+    """Merge ``rows`` into the table at ``path``, at a cost that follows their own number; returns them as stored.
+
+    ``first`` makes reduced rows of the table from ``rows``, if these come in another form.
+    """
     parts = current_parts(spark, path)
     number = parts[-1][1] + 1 if parts else 0
-    _write(spark, reduce(rows), path, number, number)
+    _write(spark, (first or reduce)(rows), path, number, number)
     parts.append((number, number))
+    stored = _read(spark, path, parts[-1:])
 
     def size(part: tuple[int, int]) -> int:
         folder, fs = _file_system(spark, f"{path}/{part[0]}-{part[1]}")
@@ -71,9 +75,13 @@ def merge_rows(spark: SparkSession, rows: DataFrame, path: str, reduce: Reduce)
         start, newest = start - 1, newest + before
     if start < len(parts) - 1:
         _write(spark, reduce(_read(spark, path, parts[start:])), path, parts[start][0], number)
+    return stored
 
 
 def merged_rows(spark: SparkSession, path: str, schema: str, reduce: Reduce) -> DataFrame:
     """The rows that all merges into the table at ``path`` leave; none if there was no merge yet."""
     parts = current_parts(spark, path)
-    return reduce(_read(spark, path, parts)) if parts else spark.createDataFrame([], schema)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    # A part on its own is reduced already.
+    return reduce(_read(spark, path, parts)) if len(parts) > 1 else _read(spark, path, parts)

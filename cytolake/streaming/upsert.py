@@ -1,28 +1,15 @@
-"""Bucketed tables of which a change rewrites only the buckets that it touches, and the row states behind them.
-
-The state of a merge is a table partitioned by ``bucket = pmod(xxhash64(key),
-buckets)``. A batch only appends the winning rows that the state lacks, and
-nothing stored is ever rewritten, so a stop at any moment loses no row.
-Readers keep the winners per key with the merge's reduce function.
-
-Every reduce used here is idempotent and order-free (latest by a total
-order, sets of tied rows, logical OR), so replaying a batch after a failure,
-or merging the same batch twice, changes nothing, and the result does not
-depend on batch boundaries or arrival order. Published tables are views of
-the state, rewritten only in the buckets a batch touches; a replay writes
-them again.
-"""
+"""Where stored tables lie, and bucketed tables of which a change rewrites only the buckets that it touches."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.sources.files import replace_partitions
-from cytolake.session import reliable_checkpoint, table_path
+from cytolake.session import table_path
 
 BUCKETS = 64
 
@@ -37,63 +24,11 @@ def bucket_of(key: Sequence[str], buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    if not table_exists(spark, path):
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
-
-
-def read_published(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of a published table, whose first column is never null; empty if nothing was published yet."""
-    stored = read_stored(spark, path, schema)
-    stored = spark.createDataFrame([], schema) if stored is None else stored
-    return stored.where(F.col(stored.columns[0]).isNotNull()).drop("bucket")
-
-
-def tied_latest(key: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reduce: keep, per key, every distinct row sharing the greatest ``order`` tuple."""
-    def reduce(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*key)
-        rank_key = F.struct(*[F.col(c) for c in order])
-        top = df.withColumn("__top", F.max(rank_key).over(w)).where(rank_key == F.col("__top")).drop("__top")
-        return top.dropDuplicates()
-    return reduce
-
-
-def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    key: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    buckets: int = BUCKETS,
-) -> list[int]:
-    """Append the winners of ``batch`` to the state at ``path``; returns the buckets of all its keys."""
-    incoming = reliable_checkpoint(reduce(batch).withColumn("bucket", bucket_of(key, buckets)))
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if touched:
-        stored = read_stored(spark, path)
-        if stored is not None:
-            old = stored.where(F.col("bucket").isin(touched)).select(*incoming.columns)
-            incoming = incoming.exceptAll(old.distinct())
-        # Small buckets share a writer task, large ones are split over several.
-        incoming.hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(path)
-    return touched
-
-
 def rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str, touched: list[int]) -> None:
     """Replace the buckets ``touched`` of a published table by ``rows``; other buckets stay as they are.
 
     Every touched bucket also gets a row with nothing but its number, so that a
-    bucket whose rows are all gone is rewritten too; ``read_published`` leaves
-    these rows out.
+    bucket whose rows are all gone is rewritten too; readers leave these rows out.
     """
     marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
     out = rows.unionByName(marks, allowMissingColumns=True)

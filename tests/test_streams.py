@@ -96,3 +96,20 @@ def test_stream_reads_part_files_and_clears_emptied_buckets(spark, sf001, staged
     other = row.set_column(row.schema.get_field_index("age"), row.schema.field("age"), pa.array([99], row.schema.field("age").type))
     pq.write_table(other, os.path.join(folder, "part-1.parquet"))
     assert streams.sheet_stream_ingest(spark, staged).count() == 0
+
+
+def test_tied_rows_are_stored_once_and_null_places_count(spark, sf001, staged):
+    table = pq.read_table(os.path.join(sf001, "count_sheets.parquet"))
+    row = table.filter(pc.is_valid(table["sample"])).slice(0, 1)
+
+    def with_counts(b_cell, cd8):  # made-up counts for one delivered row
+        out = row
+        for name, value in (("b_cell", b_cell), ("cd8_t_cell", cd8)):
+            at = out.schema.get_field_index(name)
+            out = out.set_column(at, out.schema.field(name), pa.array([value], out.schema.field(name).type))
+        return out
+
+    pq.write_table(pa.concat_tables([with_counts(None, 7), with_counts(7, None), with_counts(7, None)]), os.path.join(staged, "count_sheets.parquet"))
+    assert streams.streaming_frequency_refresh(spark, staged).count() == 0
+    stored = spark.read.option("recursiveFileLookup", True).parquet(streams.store_path(spark, staged, "sheet_streams/frequencies"))
+    assert stored.count() == 5
