@@ -35,3 +35,12 @@ def test_only_delivered_samples_are_computed_again(spark, sf001, monkeypatch):
     assert dl.stored_frequencies(spark, root).exceptAll(whole).isEmpty() and whole.exceptAll(dl.stored_frequencies(spark, root)).isEmpty()
     assert dl.update_frequencies(spark, delivery, root).isEmpty()
     assert dl.update_frequencies(spark, delivery.limit(0), root).isEmpty()
+
+
+def test_a_small_delivery_leaves_stored_files_alone(spark, sf001):
+    rows, root = sheets(spark, sf001).where("sample IS NOT NULL"), run_path(spark, "test")
+    dl.update_frequencies(spark, rows, root)
+    before = set(dl.stored_frequencies(spark, root).inputFiles())
+    one = rows.limit(1).withColumn("exported_at", F.lit("2030-01-01").cast("timestamp")).withColumn("b_cell", F.lit(123456).cast("long"))
+    assert dl.update_frequencies(spark, one, root).where("change = 'changed'").count() == 5
+    assert before < set(dl.stored_frequencies(spark, root).inputFiles())
