@@ -126,5 +126,5 @@ def test_forests_grown_together_equal_forests_grown_alone(spark):
         alone, few_jobs = run([settings[i]], f"alone {i}")
         # With six trees in two parts of three: the same parts as in the search.
         if settings[i]["n_trees"] == 3:
-            assert alone[0] == pytest.approx(together[i])
+            assert [v for fold in alone[0] for v in fold] == pytest.approx([v for fold in together[i] for v in fold])
     assert jobs <= few_jobs + 5
