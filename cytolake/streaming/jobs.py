@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cytolake.functions.columns import row_hash
 from cytolake.operators.frequency import relative_frequency
 from cytolake.streaming.parts import merge_rows
 from cytolake.study import POPULATIONS
@@ -61,9 +62,7 @@ reduce_long = latest_delivery(["sample", "population"])
 
 def latest_sheets(sheets: DataFrame) -> DataFrame:
     """One row per sample from its latest delivery, reduced before it becomes one row per population."""
-    # The hash passes over nulls, so it also takes in where they stand.
-    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in sheets.columns])
-    rows = sheets.where(F.col("sample").isNotNull()).withColumns({"row_hash": F.xxhash64(*sheets.columns, nulls), "tied": F.lit(False)})
+    rows = sheets.where(F.col("sample").isNotNull()).withColumns({"row_hash": row_hash(sheets.columns), "tied": F.lit(False)})
     return latest_delivery(["sample"])(rows.select("sample", *POPULATIONS, *DELIVERY))
 
 
