@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.operators import merge as mg
-from cytolake.operators.current import current_sheet_rows, current_subject_rows
+from cytolake.operators.current import current_sheet_rows
 from cytolake.plans.common import CURRENT_ROWS_SQL, current, panel_results, sheets, subject_updates
+from cytolake.session import stored_copy
 from cytolake.sources.derived import cached_table, stored_once
 from cytolake.sources.sheets import SUBJECT_ATTRIBUTES, input_path
 
@@ -151,12 +152,13 @@ def data_cut(sheet_rows: DataFrame, updates: DataFrame, results: DataFrame, cut_
     subjects who have withdrawn consent since then are left out as well.
     """
     end = F.lit(cut_off).cast("timestamp")
-    rows = current_sheet_rows(sheet_rows.where(F.col("exported_at") < end)).where("subject IS NOT NULL")
+    # Stored, since samples, counts and subjects are all read from them.
+    rows = stored_copy(current_sheet_rows(sheet_rows.where(F.col("exported_at") < end)).where("subject IS NOT NULL"))
     record = F.struct("change_seq", "change_kind", *SUBJECT_ATTRIBUTES)
     changes = updates.groupBy("subject").agg(
         F.max(F.when(F.col("changed_at") < end, record)).alias("then"), F.max(record).alias("now")
     )
-    subjects = current_subject_rows(rows).join(changes, "subject", "left")
+    subjects = mg.sheet_subjects(rows).join(changes, "subject", "left")
     subjects = subjects.where("NOT (coalesce(then.change_kind, '') = 'delete' OR coalesce(now.change_kind, '') = 'delete')")
     changed = F.col("then").isNotNull()
     subjects = subjects.select(
@@ -164,10 +166,10 @@ def data_cut(sheet_rows: DataFrame, updates: DataFrame, results: DataFrame, cut_
         *[F.when(changed, F.col(f"then.{a}")).otherwise(F.col(a)).alias("project_id" if a == "project" else a)
           for a in SUBJECT_ATTRIBUTES],
     )
-    samples = rows.select(F.col("sample").alias("sample_id"), F.col("subject").alias("subject_id"), "sample_type",
-                          "time_from_treatment_start").join(subjects, "subject_id")
     panel = mg.reduce_panel(mg.panel_rows(results.where(F.col("measured_at") < end)))
-    return mg.cell_counts_view(rows, panel).join(samples, "sample_id").select(
+    # Samples meet their subjects before they become one row per population.
+    samples = mg.counts_by_sample(rows, panel, ["subject", "sample_type", "time_from_treatment_start"])
+    return samples.withColumnRenamed("subject", "subject_id").join(subjects, "subject_id").select("*", F.inline("counts")).select(
         "sample_id", "population", "cell_count", "sample_type", "time_from_treatment_start", "subject_id", "project_id",
         "condition", "age", "sex", "treatment", "response",
     )
