@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +41,21 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
         raise RuntimeError(str(query.exception()))
 
 
-def latest_delivery(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reduce: one row per ``key`` from its latest delivery, marked as ``tied`` if that gives different rows for it."""
-    def reduce(rows: DataFrame) -> DataFrame:
+def latest_delivery(key: Sequence[str]) -> Callable[..., DataFrame]:
+    """Reduce: one row per ``key`` from its latest delivery, marked as ``tied`` if that gives different rows for it.
+
+    ``more`` are further aggregates to return beside it. Rows are shuffled by
+    sample before they are grouped: a sample's rows lie side by side in a stored
+    table, and stay so, which makes the shuffle a fraction of the size.
+    """
+    def reduce(rows: DataFrame, *more: Column, names: Sequence[str] = ()) -> DataFrame:
         values = [c for c in rows.columns if c not in (*key, *DELIVERY)]
         top = F.max(F.struct(*DELIVERY, *values)).alias("__top")
         # The same order with the hashes reversed: the latest delivery's smallest hash.
         low = F.max(F.struct(*SHEET_ORDER, F.bitwise_not("row_hash").alias("row_hash"))).alias("__low")
-        one = rows.groupBy(*key).agg(top, low)
+        one = rows.repartition("sample").groupBy(*key).agg(top, low, *[c.alias(n) for c, n in zip(more, names)])
         tied = F.col("__top.tied") | (F.col("__top.row_hash") != F.bitwise_not("__low.row_hash"))
-        return one.select(*[tied.alias(c) if c == "tied" else F.col(c if c in key else f"__top.{c}") for c in rows.columns])
+        return one.select(*[tied.alias(c) if c == "tied" else F.col(c if c in key else f"__top.{c}") for c in rows.columns], *names)
     return reduce
 
 

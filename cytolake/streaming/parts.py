@@ -48,7 +48,7 @@ def _read(spark: SparkSession, path: str, parts: list[tuple[int, int]]) -> DataF
 
 def _write(spark: SparkSession, rows: DataFrame, path: str, first: int, last: int) -> None:
     aside = f"{path}/_{uuid.uuid4().hex}"
-    rows.write.parquet(aside)
+    rows.write.option("compression", "zstd").parquet(aside)
     source, fs = _file_system(spark, aside)
     target, _ = _file_system(spark, f"{path}/{first}-{last}")
     if fs.exists(target) or not fs.rename(source, target):

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from cytolake.plans.common import sheets
 from cytolake.session import run_path
+from cytolake.streaming.jobs import latest_sheets
 from cytolake.streaming.parts import current_parts, merge_rows, merged_rows
 
 SCHEMA = "key long, version long"
@@ -36,3 +38,9 @@ def test_repeated_and_empty_merges_change_nothing(spark):
     for batch in (rows, rows.limit(0), rows):
         merge_rows(spark, batch, path, newest)
     assert content(spark, path) == {1: 2, None: 4}
+
+
+def test_sheets_are_shuffled_before_they_are_grouped(spark, sf001):
+    plan = latest_sheets(sheets(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # Below the exchange, the plan only reads the rows.
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.split("Exchange ")[1]
