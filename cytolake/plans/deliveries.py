@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytolake.operators.frequency import percentage
 from cytolake.plans.common import FREQUENCY_ROWS_SQL, sheets
 from cytolake.plans.streams import FREQUENCY_SCHEMA
 from cytolake.session import run_path
@@ -36,21 +37,26 @@ def update_frequencies(spark: SparkSession, delivered: DataFrame, root: str) ->
     path = f"{root}/frequencies"
     before = merged_rows(spark, path, FREQUENCY_SCHEMA, reduce_long)
     fresh = merge_rows(spark, delivered.where("sample IS NOT NULL"), path, reduce_long, first=frequency_view)
-    old = before.join(fresh.select("sample", "population"), ["sample", "population"], "left_semi")
-    return frequency_changes(settled(old), settled(reduce_long(old.unionByName(fresh))))
+    return frequency_changes(before, fresh)
 
 
-def frequency_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows that two frequency tables don't share: added, removed, or changed in count or total_count."""
-    columns = ["count", "total_count", "percentage"]
-    old = before.select("sample", "population", F.struct(*columns).alias("old"))
-    new = after.select("sample", "population", F.struct(*columns).alias("new"))
+def frequency_changes(before: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Rows of the table ``before`` that merging ``fresh`` adds, removes, or changes in count or total_count.
+
+    Both tables are shuffled once, together. Percentages follow from the counts and are worked out at the end.
+    """
+    rows = before.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True))).drop("percentage")
+    pair = F.struct("count", "total_count")
+    merged = reduce_long(rows, F.max(F.when(~F.col("fresh") & ~F.col("tied"), pair)), F.bool_or("fresh"), names=("old", "named"))
+    both = merged.where("named").select("sample", "population", "old", F.when(~F.col("tied"), pair).alias("new"))
     same = F.col("old.count").eqNullSafe(F.col("new.count")) & F.col("old.total_count").eqNullSafe(F.col("new.total_count"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "changed")
-    both = old.join(new, ["sample", "population"], "full_outer").withColumn("change", change).where("change IS NOT NULL")
+    # Neither before nor after: a sample that was tied and still is.
+    both = both.where("old IS NOT NULL OR new IS NOT NULL").withColumn("change", change).where("change IS NOT NULL")
     return both.select(
         "sample", "population", "change", F.col("old.count").alias("old_count"), F.col("new.count").alias("new_count"),
-        F.col("old.percentage").alias("old_percentage"), F.col("new.percentage").alias("new_percentage"),
+        percentage(F.col("old.count"), F.col("old.total_count")).alias("old_percentage"),
+        percentage(F.col("new.count"), F.col("new.total_count")).alias("new_percentage"),
     )
 
 

@@ -44,3 +44,10 @@ def test_a_small_delivery_leaves_stored_files_alone(spark, sf001):
     one = rows.limit(1).withColumn("exported_at", F.lit("2030-01-01").cast("timestamp")).withColumn("b_cell", F.lit(123456).cast("long"))
     assert dl.update_frequencies(spark, one, root).where("change = 'changed'").count() == 5
     assert before < set(dl.stored_frequencies(spark, root).inputFiles())
+
+
+def test_stored_rows_are_shuffled_once_and_by_sample(spark, sf001):
+    rows, root = sheets(spark, sf001), run_path(spark, "test")
+    dl.update_frequencies(spark, rows, root)
+    plan = dl.update_frequencies(spark, rows.limit(3), root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sample#") == plan.count("Exchange ") == 1
