@@ -31,6 +31,13 @@ def as_folds(spark, rows):
     return table.select("sample", "features", F.col("label").cast("double"), "fold").coalesce(1).sortWithinPartitions("sample")
 
 
+def test_a_forest_is_fitted_by_several_tasks(spark):
+    rows = spark.range(9_000).select(F.col("id").cast("string").alias("sample"))
+    parts = pr.laid_out(rows).rdd.glom().map(len).collect()
+    assert len(parts) == 5 and sum(parts) == 9_000 and max(parts) < 2_500
+    assert pr.laid_out(rows.limit(0)).count() == 0
+
+
 def test_every_setting_is_scored_with_all_its_trees(spark, monkeypatch):
     trained = []
     fit = m.forest
