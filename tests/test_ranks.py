@@ -126,3 +126,12 @@ def test_statistics_are_the_same_from_a_shared_layout(spark):
         alone = {r["g"]: r for r in run(df, ["g"]).collect()}
         for r in run(df, ["g"], layout=layout).collect():
             assert [x for x in r if isinstance(x, float)] == pytest.approx([x for x in alone[r["g"]] if isinstance(x, float)])
+
+
+def test_more_rows_give_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranks_module, "ROWS_PER_RANGE", 100)
+    df = spark.range(3_000).select(F.lit("a").alias("g"), F.col("id").cast("double").alias("v"))
+    sizes = value_layout(df, ["g"], "v").rdd.glom().map(len).collect()
+    assert len(sizes) == 30 and sum(sizes) == 3_000 and max(sizes) < 300
+    ranked = value_ranks(df, ["g"], "v")
+    assert ranked.where("below = v AND group_n = 3000").count() == 3_000
