@@ -3,6 +3,7 @@
 import pytest
 
 from cytolake.functions import shuffles
+from cytolake.operators import merge as mg
 from cytolake.operators.current import current_sheet_rows
 from cytolake.sources.sheets import sheets_in
 
@@ -24,3 +25,9 @@ def test_current_rows_are_sorted_in_parts_that_follow_the_rows(spark, sf001, sma
     sheets = sheets_in(spark, sf001)
     assert "hashpartitioning(sample#" in plan_of(current_sheet_rows(sheets))
     assert f", {parts(sheets)}), REPARTITION_BY_NUM" in plan_of(current_sheet_rows(sheets))
+
+
+def test_subjects_are_sorted_in_parts_that_follow_the_rows(spark, sf001, small_parts):
+    sheets = sheets_in(spark, sf001)
+    plan = plan_of(mg.sheet_subjects(sheets))
+    assert f", {parts(sheets)}), REPARTITION_BY_NUM" in plan and "Aggregate" not in plan.split("Exchange")[1]
