@@ -5,7 +5,7 @@ import pytest
 from cytolake.functions import shuffles
 from cytolake.operators import merge as mg
 from cytolake.operators.current import current_sheet_rows
-from cytolake.sources.sheets import sheets_in
+from cytolake.sources.sheets import sheets_in, subject_updates_in
 
 
 @pytest.fixture
@@ -31,3 +31,9 @@ def test_subjects_are_sorted_in_parts_that_follow_the_rows(spark, sf001, small_p
     sheets = sheets_in(spark, sf001)
     plan = plan_of(mg.sheet_subjects(sheets))
     assert f", {parts(sheets)}), REPARTITION_BY_NUM" in plan and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_changes_are_reduced_in_parts_that_follow_the_rows(spark, sf001, small_parts):
+    updates = subject_updates_in(spark, sf001)
+    plan = plan_of(mg.reduce_changes(mg.change_rows(updates)))
+    assert f", {parts(updates)}), REPARTITION_BY_NUM" in plan and "Aggregate" not in plan.split("Exchange")[1]
