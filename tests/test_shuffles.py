@@ -5,6 +5,7 @@ import pytest
 from cytolake.functions import shuffles
 from cytolake.operators import merge as mg
 from cytolake.operators.current import current_sheet_rows
+from cytolake.operators.normalize import normalize_samples, normalize_subjects, primary_key_violations
 from cytolake.sources.sheets import sheets_in, subject_updates_in
 
 
@@ -37,3 +38,15 @@ def test_changes_are_reduced_in_parts_that_follow_the_rows(spark, sf001, small_p
     updates = subject_updates_in(spark, sf001)
     plan = plan_of(mg.reduce_changes(mg.change_rows(updates)))
     assert f", {parts(updates)}), REPARTITION_BY_NUM" in plan and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_loaded_tables_are_checked_in_parts_that_follow_the_rows(spark, sf001, small_parts):
+    sheets = sheets_in(spark, sf001)
+    for table in (normalize_subjects(sheets), normalize_samples(sheets), primary_key_violations(sheets, ["sample", "project"])):
+        plan = plan_of(table)
+        assert f", {parts(sheets)}), REPARTITION_BY_NUM" in plan and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_key_violations_with_repeats_and_nulls(spark, small_parts):
+    rows = spark.createDataFrame([(i, "x") for i in range(1000)] + [(7, "x"), (None, "x"), (8, None)], "a int, b string")
+    assert sorted(map(tuple, primary_key_violations(rows, ["a", "b"]).collect()), key=str) == [(7, "x", 2), (8, None, 1), (None, "x", 1)]
