@@ -1,11 +1,13 @@
 """Large tables are shuffled into parts of bounded size, whatever the session's number of shuffle partitions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cytolake.functions import shuffles
 from cytolake.operators import merge as mg
 from cytolake.operators.current import current_sheet_rows
 from cytolake.operators.normalize import normalize_samples, normalize_subjects, primary_key_violations
+from cytolake.operators.ranks import value_layout
 from cytolake.sources.sheets import sheets_in, subject_updates_in
 
 
@@ -50,3 +52,12 @@ def test_loaded_tables_are_checked_in_parts_that_follow_the_rows(spark, sf001, s
 def test_key_violations_with_repeats_and_nulls(spark, small_parts):
     rows = spark.createDataFrame([(i, "x") for i in range(1000)] + [(7, "x"), (None, "x"), (8, None)], "a int, b string")
     assert sorted(map(tuple, primary_key_violations(rows, ["a", "b"]).collect()), key=str) == [(7, "x", 2), (8, None, 1), (None, "x", 1)]
+
+
+def test_values_are_counted_in_parts_that_follow_the_rows(spark, small_parts, monkeypatch):
+    stored = []
+    monkeypatch.setattr("cytolake.operators.ranks.reliable_checkpoint", lambda df: stored.append(plan_of(df)) or df)
+    rows = spark.range(1000).select(F.lit("g").alias("g"), (F.col("id") % 2).alias("arm"), (F.col("id") % 400).alias("v"))
+    counts = value_layout(rows, ["g"], "v", ["arm"])
+    assert ", 20), REPARTITION_BY_NUM" in stored[0] and "Aggregate" not in stored[0].split("Exchange")[-1]
+    assert counts.agg(F.sum("n"), F.count("*")).first()[:] == (1000, 400)
