@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.operators import merge as mg
-from cytolake.operators.normalize import normalize_samples
+from cytolake.operators.normalize import sample_records
 from cytolake.plans.common import CURRENT_ROWS_SQL, current, panel_results, sheets, subject_updates
 from cytolake.sources.files import write_table
 from cytolake.streaming.parts import merge_rows, merged_rows
@@ -122,7 +122,7 @@ def stored_cohort_extract(spark: SparkSession, folder: str, condition: str = MEL
     queries them; the cohort's values are passed as parameters of the query.
     """
     samples = store_path(spark, folder, "samples")
-    write_table(normalize_samples(current(spark, folder)), samples)
+    write_table(sample_records(current(spark, folder)), samples)
     return spark.sql(
         COHORT_EXTRACT_SQL,
         args={"condition": condition, "treatment": treatment, "sample_type": sample_type, "day": time_from_treatment_start},

@@ -99,7 +99,7 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None, s
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as a Parquet table, replacing the earlier one (or, partitioned, the partitions written)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

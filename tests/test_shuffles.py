@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cytolake.functions import shuffles
 from cytolake.operators import merge as mg
 from cytolake.operators.current import current_sheet_rows
-from cytolake.operators.normalize import normalize_samples, normalize_subjects, primary_key_violations
+from cytolake.operators.normalize import normalize_samples, normalize_subjects, primary_key_violations, sample_records
 from cytolake.operators.ranks import value_layout
+from cytolake.plans import merges
 from cytolake.sources.sheets import sheets_in, subject_updates_in
 
 
@@ -61,3 +62,13 @@ def test_values_are_counted_in_parts_that_follow_the_rows(spark, small_parts, mo
     counts = value_layout(rows, ["g"], "v", ["arm"])
     assert ", 20), REPARTITION_BY_NUM" in stored[0] and "Aggregate" not in stored[0].split("Exchange")[-1]
     assert counts.agg(F.sum("n"), F.count("*")).first()[:] == (1000, 400)
+
+
+def test_samples_of_current_rows_are_stored_without_another_shuffle(spark, sf001, monkeypatch):
+    plans = {}
+    write = merges.write_table
+    monkeypatch.setattr(merges, "write_table", lambda df, path: plans.update({path.rsplit("/", 1)[1]: plan_of(df)}) or write(df, path))
+    merges.stored_cohort_extract(spark, sf001)
+    assert "Exchange" not in plans["samples"]
+    current = current_sheet_rows(sheets_in(spark, sf001))
+    assert sorted(map(str, sample_records(current).collect())) == sorted(map(str, normalize_samples(current).collect()))
